@@ -1,0 +1,340 @@
+"""Reference SQL (DuckDB dialect) for the queries of this package, used as test oracles.
+
+Each constant states, in plain SQL over the raw tables (registered as views
+under their names), what one query returns. The tests run the Spark job and
+this SQL on the same small tables and compare the results. Date parsing is
+spelled out with anchored patterns, exactly like the strict parser.
+"""
+
+from __future__ import annotations
+
+
+def strict_date(col: str) -> str:
+    """SQL for the strict order-date parser applied to ``col``."""
+    return f"""(CASE
+  WHEN regexp_full_match({col}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN CAST(try_strptime({col}, '%d-%m-%Y') AS DATE)
+  WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE)
+  WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE)
+END)"""
+
+
+# Unicode white space plus the ASCII separator controls, as an RE2 class.
+WHITE_SPACE_RE2 = r"[\t\n\x{0B}\f\r\x{85}\x{1C}-\x{1F}\pZ]"
+
+WATERMARK_CTE = """wm AS (
+  SELECT coalesce(max(last_load_date), TIMESTAMP '1900-01-01') AS w, coalesce(max(batch_id), 0) AS b
+  FROM load_tracker)"""
+
+PARSED_HEADERS_CTE = f"""parsed AS (
+  SELECT order_id, {strict_date('order_date')} AS order_date, order_date AS order_date_text,
+         customer_name, state, city, landed_at
+  FROM order_headers)"""
+
+# A first full load: watermark 1900-01-01, the star and the staging model.
+FIRST_LOAD_CTES = f"""{PARSED_HEADERS_CTE},
+kept AS (SELECT * FROM parsed WHERE CAST(order_date AS TIMESTAMP) > TIMESTAMP '1900-01-01'),
+loaded AS (SELECT * FROM order_lines WHERE order_id IN (SELECT order_id FROM kept WHERE order_id IS NOT NULL)),
+dim_customers AS (
+  SELECT CAST(row_number() OVER (ORDER BY customer_name NULLS FIRST, state NULLS FIRST, city NULLS FIRST) AS BIGINT)
+           AS customer_id, customer_name, state, city
+  FROM (SELECT DISTINCT customer_name, state, city FROM kept)),
+dim_products AS (
+  SELECT CAST(row_number() OVER (ORDER BY category NULLS FIRST, sub_category NULLS FIRST) AS BIGINT) AS product_id,
+         category, sub_category
+  FROM (SELECT DISTINCT category, sub_category FROM loaded)),
+dim_date AS (
+  SELECT DISTINCT order_date AS date, CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month
+  FROM kept),
+fact AS (
+  SELECT k.order_id, k.order_date, c.customer_id, p.product_id, l.quantity, l.amount, l.profit
+  FROM kept k JOIN order_lines l ON k.order_id = l.order_id
+  JOIN dim_customers c ON k.customer_name IS NOT DISTINCT FROM c.customer_name
+    AND k.state IS NOT DISTINCT FROM c.state AND k.city IS NOT DISTINCT FROM c.city
+  JOIN dim_products p ON l.category IS NOT DISTINCT FROM p.category
+    AND l.sub_category IS NOT DISTINCT FROM p.sub_category),
+stg AS (
+  SELECT order_id, order_date, customer_id, product_id, quantity, amount, profit FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_date ASC NULLS LAST, amount DESC NULLS LAST,
+      profit DESC NULLS LAST, quantity DESC NULLS LAST, product_id ASC NULLS LAST, customer_id ASC NULLS LAST) AS rn
+    FROM fact WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND amount > 0 AND profit >= -2 * amount)
+  WHERE rn = 1)"""
+
+STRICT_DATE_TEXTS_SQL = f"""
+SELECT DISTINCT order_date AS order_date_text, {strict_date('order_date')} AS order_date
+FROM order_headers WHERE order_date IS NOT NULL"""
+
+BLANK_NORMALIZED_TEXTS_SQL = f"""
+SELECT DISTINCT order_date AS order_date_text,
+  CASE WHEN order_date IS NULL OR order_date IN ('', 'nan') THEN NULL
+       ELSE regexp_replace(order_date, '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g') END AS cleaned
+FROM order_headers"""
+
+TRACKER_STATE_SQL = f"""
+WITH {WATERMARK_CTE}
+SELECT w AS last_load_date, CAST(b AS BIGINT) AS last_batch_id, CAST(b + 1 AS BIGINT) AS next_batch_id FROM wm"""
+
+INCREMENTAL_EXTRACT_SQL = f"""
+WITH {WATERMARK_CTE}, {PARSED_HEADERS_CTE},
+counts AS (SELECT order_id, count(*) AS n FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT p.order_id, p.order_date, p.customer_name, p.state, p.city, CAST(coalesce(c.n, 0) AS BIGINT) AS line_count
+FROM parsed p LEFT JOIN counts c ON p.order_id = c.order_id
+WHERE CAST(p.order_date AS TIMESTAMP) > (SELECT w FROM wm)"""
+
+NEW_DATA_PROBE_SQL = f"""
+WITH {WATERMARK_CTE}, {PARSED_HEADERS_CTE}
+SELECT count(*) > 0 AS has_new, count(*) AS new_rows, count(DISTINCT order_id) AS new_orders,
+       (SELECT w FROM wm) AS watermark
+FROM parsed WHERE CAST(order_date AS TIMESTAMP) > (SELECT w FROM wm)"""
+
+LATE_ORDER_REPORT_SQL = f"""
+WITH {WATERMARK_CTE}, {PARSED_HEADERS_CTE}
+SELECT count(*) AS skipped_rows, count(DISTINCT order_id) AS skipped_orders,
+       min(order_date) AS earliest_date, max(order_date) AS latest_date
+FROM parsed
+WHERE order_date <= (SELECT CAST(w AS DATE) FROM wm)
+  AND landed_at >= (SELECT CAST(CAST(w AS DATE) + 1 AS TIMESTAMP) FROM wm)"""
+
+LATE_LINES_REPORT_SQL = f"""
+WITH {WATERMARK_CTE}, {PARSED_HEADERS_CTE},
+loaded AS (SELECT DISTINCT order_id FROM parsed
+           WHERE order_id IS NOT NULL AND order_date <= (SELECT CAST(w AS DATE) FROM wm))
+SELECT l.order_id, count(*) AS late_lines, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(20,2)) AS late_amount
+FROM order_lines l JOIN loaded o ON l.order_id = o.order_id
+WHERE l.landed_at >= (SELECT CAST(CAST(w AS DATE) + 1 AS TIMESTAMP) FROM wm)
+GROUP BY l.order_id"""
+
+DIM_CUSTOMERS_SQL = f"WITH {FIRST_LOAD_CTES} SELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = f"WITH {FIRST_LOAD_CTES} SELECT * FROM dim_products"
+DIM_DATE_SQL = f"WITH {FIRST_LOAD_CTES} SELECT * FROM dim_date"
+FACT_ORDERS_SQL = f"WITH {FIRST_LOAD_CTES} SELECT * FROM fact"
+STG_FACT_ORDERS_SQL = f"WITH {FIRST_LOAD_CTES} SELECT * FROM stg"
+
+TOP_REVENUE_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT order_date, amount, CAST(row_number() OVER (ORDER BY amount DESC, order_id ASC) AS BIGINT) AS revenue_rank
+FROM stg"""
+
+MONTHLY_REVENUE_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT d.year, d.month, CAST(round(coalesce(sum(f.amount), 0), 2) AS DECIMAL(38,2)) AS total_revenue,
+       count(DISTINCT f.customer_id) AS unique_customers, count(*) AS total_orders
+FROM dim_date d LEFT JOIN fact f ON d.date = f.order_date
+GROUP BY d.year, d.month ORDER BY d.year DESC, d.month DESC"""
+
+DAILY_REVENUE_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT d.date, CAST(round(coalesce(sum(f.amount), 0), 2) AS DECIMAL(38,2)) AS total_revenue,
+       count(DISTINCT f.customer_id) AS unique_customers, count(*) AS total_orders
+FROM dim_date d LEFT JOIN fact f ON d.date = f.order_date
+GROUP BY d.date"""
+
+CUSTOMER_PROFIT_CTE = """customer_profit AS (
+  SELECT c.customer_name, c.state, c.city, CAST(round(sum(f.profit), 2) AS DECIMAL(38,2)) AS total_profit,
+         count(*) AS order_count
+  FROM dim_customers c JOIN fact f ON c.customer_id = f.customer_id
+  GROUP BY c.customer_id, c.customer_name, c.state, c.city)"""
+
+PROFIT_ORDER_SQL = (
+    "total_profit DESC NULLS FIRST, customer_name ASC NULLS LAST, state ASC NULLS LAST, city ASC NULLS LAST"
+)
+
+TOP_CUSTOMERS_SQL = f"""WITH {FIRST_LOAD_CTES}, {CUSTOMER_PROFIT_CTE}
+SELECT * FROM customer_profit ORDER BY {PROFIT_ORDER_SQL} LIMIT 10"""
+
+CUSTOMER_PROFIT_RANKING_SQL = f"""WITH {FIRST_LOAD_CTES}, {CUSTOMER_PROFIT_CTE}
+SELECT *, CAST(row_number() OVER (ORDER BY {PROFIT_ORDER_SQL}) AS BIGINT) AS profit_rank FROM customer_profit"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT CAST(year(f.order_date) AS INT) AS year, CAST(month(f.order_date) AS INT) AS month, p.category,
+       CAST(round(coalesce(sum(f.amount), 0), 2) AS DECIMAL(38,2)) AS revenue, count(*) AS lines,
+       count(DISTINCT f.customer_id) AS customers
+FROM fact f JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY 1, 2, 3"""
+
+ORDER_REVENUE_RANK_SQL = f"""WITH {FIRST_LOAD_CTES},
+orders AS (SELECT order_id, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS order_amount, count(*) AS lines
+           FROM fact WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT *, CAST(row_number() OVER (ORDER BY order_amount DESC, order_id ASC) AS BIGINT) AS order_rank FROM orders"""
+
+NULL_MEASURES_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT count(*) AS null_rows, count(*) > 0 AS failed FROM fact
+WHERE amount IS NULL OR profit IS NULL OR quantity IS NULL"""
+
+DUPLICATE_RATE_SQL = f"""WITH {FIRST_LOAD_CTES},
+c AS (SELECT count(*) AS total_rows, count(DISTINCT order_id) AS unique_orders FROM fact)
+SELECT total_rows, unique_orders, total_rows - unique_orders AS duplicates,
+       CASE WHEN total_rows > 0 THEN CAST(total_rows - unique_orders AS DOUBLE) / total_rows ELSE 0.0 END
+         AS duplicate_rate,
+       CASE WHEN total_rows > 0 THEN CAST(total_rows - unique_orders AS DOUBLE) / total_rows ELSE 0.0 END > 0.1 AS warn
+FROM c"""
+
+NULL_CUSTOMERS_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT count(*) AS null_names, count(*) > 50 AS warn FROM dim_customers WHERE customer_name IS NULL"""
+
+NULL_PRODUCTS_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT count(*) AS null_products, count(*) > 0 AS failed FROM dim_products
+WHERE category IS NULL OR sub_category IS NULL"""
+
+ORPHAN_PRODUCTS_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT count(*) AS orphan_rows, count(*) > 0 AS failed
+FROM fact f LEFT JOIN dim_products p ON f.product_id = p.product_id WHERE p.product_id IS NULL"""
+
+MODEL_TESTS_SQL = f"""WITH {FIRST_LOAD_CTES},
+t AS (
+  SELECT 'unique_order_id' AS test_name,
+         (SELECT count(*) FROM (SELECT order_id FROM stg WHERE order_id IS NOT NULL
+                                GROUP BY order_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'not_null_order_id', count(*) FILTER (WHERE order_id IS NULL) FROM stg
+  UNION ALL SELECT 'not_null_order_date', count(*) FILTER (WHERE order_date IS NULL) FROM stg
+  UNION ALL SELECT 'not_null_amount', count(*) FILTER (WHERE amount IS NULL) FROM stg
+  UNION ALL SELECT 'not_null_profit', count(*) FILTER (WHERE profit IS NULL) FROM stg
+  UNION ALL SELECT 'amount_positive', count(*) FILTER (WHERE NOT (amount > 0)) FROM stg
+  UNION ALL SELECT 'profit_bound', count(*) FILTER (WHERE NOT (profit >= -amount * 2)) FROM stg)
+SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t"""
+
+
+def _key_check(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS null_count, "
+        f"count(*) - count(DISTINCT {column}) - count(*) FILTER (WHERE {column} IS NULL) AS duplicate_count "
+        f"FROM {table if table != 'fact_orders' else 'fact'}"
+    )
+
+
+CHECK_KEYS_SQL = f"""WITH {FIRST_LOAD_CTES},
+k AS ({_key_check('dim_customers', 'customer_id')}
+  UNION ALL {_key_check('dim_products', 'product_id')}
+  UNION ALL {_key_check('dim_date', 'date')}
+  UNION ALL {_key_check('fact_orders', 'order_id')})
+SELECT *, null_count = 0 AND duplicate_count = 0 AS passed FROM k"""
+
+
+def _length_check(table: str, column: str, limit: int) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({limit} AS INT) AS max_length, "
+        f"count(*) FILTER (WHERE length({column}) > {limit}) AS violations FROM {table}"
+    )
+
+
+CHECK_TYPE_BOUNDS_SQL = f"""WITH {FIRST_LOAD_CTES},
+b AS ({_length_check('dim_customers', 'customer_name', 255)}
+  UNION ALL {_length_check('dim_customers', 'state', 100)}
+  UNION ALL {_length_check('dim_customers', 'city', 100)}
+  UNION ALL {_length_check('dim_products', 'category', 100)}
+  UNION ALL {_length_check('dim_products', 'sub_category', 100)})
+SELECT *, violations = 0 AS passed FROM b"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""WITH {FIRST_LOAD_CTES},
+pairs AS (SELECT k.customer_name, k.state, k.city, l.category, l.sub_category
+          FROM kept k JOIN order_lines l ON k.order_id = l.order_id),
+v AS (
+  SELECT 'customer' AS reference, count(*) AS violations FROM pairs p
+  WHERE p.customer_name IS NOT NULL AND p.state IS NOT NULL AND p.city IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM customer_keys c WHERE c.customer_name = p.customer_name
+                    AND c.state = p.state AND c.city = p.city)
+  UNION ALL
+  SELECT 'product', count(*) FROM pairs p
+  WHERE p.category IS NOT NULL AND p.sub_category IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM product_keys k WHERE k.category = p.category AND k.sub_category = p.sub_category))
+SELECT reference, violations, violations = 0 AS passed FROM v"""
+
+STAGING_REJECTS_SQL = f"""WITH {FIRST_LOAD_CTES},
+r AS (SELECT CASE WHEN order_id IS NULL THEN 'null_order_id'
+                  WHEN order_date IS NULL THEN 'null_order_date'
+                  WHEN amount IS NULL OR amount <= 0 THEN 'amount_not_positive'
+                  WHEN profit IS NULL OR profit < -2 * amount THEN 'profit_below_bound' END AS rule
+      FROM fact)
+SELECT rule, count(*) AS rejected_rows FROM r WHERE rule IS NOT NULL GROUP BY rule"""
+
+ORPHAN_LINES_SQL = """
+SELECT l.order_id, count(*) AS line_count, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(20,2)) AS amount_total
+FROM order_lines l
+WHERE l.order_id IS NULL OR l.order_id NOT IN (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL)
+GROUP BY l.order_id"""
+
+HEADERS_WITHOUT_LINES_SQL = """
+SELECT order_id, count(*) AS header_rows, min(landed_at) AS first_landed_at
+FROM order_headers
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM order_lines WHERE order_id IS NOT NULL)
+GROUP BY order_id"""
+
+CONFLICTING_HEADERS_SQL = """
+SELECT order_id, count(*) AS records,
+       count(DISTINCT struct_pack(d := order_date, n := customer_name, s := state, c := city)) AS versions
+FROM order_headers WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+CURRENT_ORDER_HEADERS_SQL = """
+SELECT order_id, order_date, customer_name, state, city, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC NULLS LAST,
+    order_date ASC NULLS LAST, customer_name ASC NULLS LAST, state ASC NULLS LAST, city ASC NULLS LAST) AS rn
+  FROM order_headers WHERE order_id IS NOT NULL)
+WHERE rn = 1"""
+
+DEDUPE_HEADER_RECORDS_SQL = """
+SELECT order_id, order_date, customer_name, state, city, count(*) AS copies, min(landed_at) AS first_landed_at
+FROM order_headers GROUP BY order_id, order_date, customer_name, state, city"""
+
+WATERMARK_HISTORY_SQL = f"""WITH {PARSED_HEADERS_CTE},
+b AS (SELECT batch_id, max(last_load_date) AS last_load_date FROM load_tracker GROUP BY batch_id),
+m AS (SELECT batch_id, last_load_date,
+             coalesce(max(last_load_date) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                      TIMESTAMP '1900-01-01') AS previous_mark FROM b)
+SELECT m.batch_id, m.last_load_date, m.previous_mark,
+       (SELECT count(*) FROM parsed p WHERE CAST(p.order_date AS TIMESTAMP) > m.previous_mark
+          AND CAST(p.order_date AS TIMESTAMP) <= m.last_load_date) AS window_rows
+FROM m"""
+
+LATE_ARRIVALS_SQL = f"""WITH {PARSED_HEADERS_CTE},
+rows_ AS (SELECT CAST(landed_at AS DATE) AS landing_date, order_date AS d FROM parsed WHERE order_date IS NOT NULL),
+days AS (SELECT landing_date, max(d) AS day_max, count(*) AS parsed_rows FROM rows_ GROUP BY landing_date),
+marks AS (SELECT landing_date, parsed_rows,
+  max(day_max) OVER (ORDER BY landing_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before,
+  max(day_max) OVER (ORDER BY landing_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_seen FROM days)
+SELECT m.landing_date, m.parsed_rows,
+       (SELECT count(*) FROM rows_ r WHERE r.landing_date = m.landing_date AND r.d <= m.seen_before) AS late_rows,
+       m.max_seen
+FROM marks m"""
+
+REPLAY_DAILY_LOADS_SQL = f"""WITH {PARSED_HEADERS_CTE},
+h AS (SELECT order_id, CAST(landed_at AS DATE) AS landing_date, order_date AS d FROM parsed),
+days AS (SELECT landing_date, count(*) AS headers_landed, max(d) AS day_max FROM h GROUP BY landing_date),
+marks AS (SELECT landing_date, headers_landed,
+  greatest(DATE '1900-01-01', coalesce(max(day_max) OVER (ORDER BY landing_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), DATE '1900-01-01')) AS mark_before,
+  greatest(DATE '1900-01-01', coalesce(max(day_max) OVER (ORDER BY landing_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), DATE '1900-01-01')) AS watermark_after FROM days),
+batch AS (SELECT h.* FROM h JOIN marks m USING (landing_date) WHERE h.d > m.mark_before)
+SELECT m.landing_date, m.headers_landed,
+  (SELECT count(*) FROM batch b WHERE b.landing_date = m.landing_date) AS headers_loaded,
+  (SELECT count(*) FROM batch b JOIN order_lines l ON b.order_id = l.order_id
+    WHERE b.landing_date = m.landing_date AND CAST(l.landed_at AS DATE) <= m.landing_date) AS lines_loaded,
+  m.watermark_after
+FROM marks m"""
+
+FACT_SALES_TARGETS_SQL = f"""WITH {PARSED_HEADERS_CTE},
+y AS (SELECT year(order_date) AS yr, count(*) AS n FROM parsed WHERE order_date IS NOT NULL GROUP BY 1),
+modal AS (SELECT CAST(yr AS INT) AS yr FROM y ORDER BY n DESC, yr ASC LIMIT 1)
+SELECT TRY_CAST(nullif(regexp_extract(month_label, '([0-9]+)', 1), '') AS INT) AS month,
+       (SELECT yr FROM modal) AS year, category, target
+FROM sales_targets"""
+
+QUALITY_GATE_SQL = f"""WITH {FIRST_LOAD_CTES},
+c AS (
+  SELECT 'null_measures' AS check_name, 'fact_orders' AS table_name, 'critical' AS severity,
+         CAST(count(*) FILTER (WHERE amount IS NULL OR profit IS NULL OR quantity IS NULL) AS DOUBLE) AS observed,
+         0.0 AS threshold FROM fact
+  UNION ALL
+  SELECT 'duplicate_rate', 'fact_orders', 'warning',
+         CASE WHEN count(*) > 0 THEN CAST(count(*) - count(DISTINCT order_id) AS DOUBLE) / count(*) ELSE 0.0 END,
+         0.1 FROM fact
+  UNION ALL
+  SELECT 'null_customers', 'dim_customers', 'warning',
+         CAST(count(*) FILTER (WHERE customer_name IS NULL) AS DOUBLE), 50.0 FROM dim_customers
+  UNION ALL
+  SELECT 'null_products', 'dim_products', 'critical',
+         CAST(count(*) FILTER (WHERE category IS NULL OR sub_category IS NULL) AS DOUBLE), 0.0 FROM dim_products
+  UNION ALL
+  SELECT 'orphan_products', 'fact_orders', 'critical',
+         CAST(count(*) FILTER (WHERE p.product_id IS NULL) AS DOUBLE), 0.0
+  FROM fact f LEFT JOIN dim_products p ON f.product_id = p.product_id)
+SELECT *, observed <= threshold AS passed,
+       bool_and(observed <= threshold OR severity <> 'critical') OVER () AS gate_passed
+FROM c"""
