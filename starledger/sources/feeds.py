@@ -60,6 +60,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     Only the literal empty field is read as null; tokens such as 'NA' stay
     text, so blank handling is decided by the cleaning rules, not the reader.
+    A feed without a ``landed_at`` column gets the file's modification time.
     """
     raw = (
         spark.read.option("header", True)
@@ -68,6 +69,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    names = {_clean_name(c) for c in raw.columns}
+    if "landed_at" in schema.fieldNames() and "landed_at" not in names:
+        # Files delivered without a landing time land when the file was written.
+        raw = raw.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
     return conform(raw, schema, cast_text=True)
 
 

@@ -13,6 +13,7 @@ and incremental aggregates are merged from per-batch partial results.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -41,18 +42,23 @@ class StreamPaths:
         return f"{self.root}/out/{name}"
 
 
-def read_header_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.ORDER_HEADERS)
+def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
+    """A Parquet file stream over ``path``: a folder of files, or one file (its folder, filtered by name)."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if path.rstrip("/").endswith(".parquet") and "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def read_header_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    return _file_stream(spark, path, schemas.ORDER_HEADERS, files_per_trigger)
+
+
 def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.ORDER_LINES)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return _file_stream(spark, path, schemas.ORDER_LINES, files_per_trigger)
 
 
 def _run(query: StreamingQuery) -> None:
