@@ -221,7 +221,9 @@ def stream_new_customers(
         .trigger(availableNow=True)
         .start()
     )
-    partials = _read_batches(spark, paths.output("new_customers"), NEW_CUSTOMER_PARTIALS)
+    partials = _read_batches(spark, paths.output("new_customers"), NEW_CUSTOMER_PARTIALS).select(
+        *star.CUSTOMER_KEY, "first_landed_at", "header_rows"
+    )
     return partials.groupBy(*star.CUSTOMER_KEY).agg(
         F.min("first_landed_at").alias("first_landed_at"), F.sum("header_rows").cast("bigint").alias("header_rows")
     )
@@ -287,20 +289,28 @@ DEDUPED = "order_id string, order_date string, customer_name string, state strin
 def stream_dedupe_headers(
     spark: SparkSession, headers_path: str, paths: StreamPaths, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Emit each distinct header record once, when it first lands; later copies add nothing.
+    """Emit each distinct header record once, with the earliest landing of its copies.
 
-    Each micro-batch keeps the earliest landing per record, drops records
-    already emitted by earlier micro-batches (null-safe anti-join against
-    the output table) and appends the rest under its batch id.
+    Each micro-batch keeps the earliest landing per record and appends, under
+    its batch id, only records not emitted before or whose copy landed
+    earlier than the emitted one (a copy can arrive late). Readers take one
+    row per record with its earliest landing, so a copy that arrives after
+    its record was emitted adds no row.
     """
     out = paths.output("deduped_headers")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         firsts = batch.groupBy(*RECORD).agg(F.min("landed_at").alias("landed_at"))
-        earlier = _read_batches(session, out, DEDUPED + ", batch int").where(F.col("batch") < batch_id)
-        new = null_safe_join(firsts, earlier.select(*RECORD), RECORD, "left_anti")
-        new.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        earlier = (
+            _read_batches(session, out, DEDUPED + ", batch int")
+            .where(F.col("batch") < batch_id)
+            .groupBy(*RECORD)
+            .agg(F.min("landed_at").alias("_emitted_at"))
+        )
+        joined = null_safe_join(firsts, earlier, RECORD, "left")
+        new = joined.where(F.col("_emitted_at").isNull() | (F.col("landed_at") < F.col("_emitted_at")))
+        new.select(*RECORD, "landed_at").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     _run(
         read_header_stream(spark, headers_path, files_per_trigger)
@@ -309,4 +319,13 @@ def stream_dedupe_headers(
         .trigger(availableNow=True)
         .start()
     )
-    return _read_batches(spark, out, DEDUPED)
+    return emitted_headers(spark, out)
+
+
+def emitted_headers(spark: SparkSession, out: str) -> DataFrame:
+    """The deduplicated header table: one row per record with its earliest landing."""
+    return (
+        _read_batches(spark, out, DEDUPED + ", batch int")
+        .groupBy(*RECORD)
+        .agg(F.min("landed_at").alias("landed_at"))
+    )
