@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.keys import broadcast_if_small
 from starledger.operators.quality import DUPLICATE_RATE_WARN_ABOVE
 
 # Relative standard deviation of distinct-count estimates.
@@ -74,6 +75,11 @@ def approx_duplicate_rate(fact: DataFrame) -> DataFrame:
     return counts.select("total_rows", rate.alias("duplicate_rate"), (rate > DUPLICATE_RATE_WARN_ABOVE).alias("warn"))
 
 
+def revenue_trend_forecast_by_key(fact: DataFrame, **kwargs) -> DataFrame:
+    """:func:`revenue_trend_forecast` over a fact that carries each line's category."""
+    return _trend_from_rows(fact.where(F.col("category").isNotNull()), **kwargs)
+
+
 def revenue_trend_forecast(
     fact: DataFrame,
     products: DataFrame,
@@ -88,23 +94,17 @@ def revenue_trend_forecast(
     the fit needs only per-category sums of y and t*y over rows inside the
     span, plus closed-form sums of t and t^2: no calendar grid is built.
     """
-    t = (F.year("order_date") - first_year) * 12 + F.month("order_date") - 1
-    per_product = (
-        fact.where(F.col("amount").isNotNull())
-        .select("product_id", t.alias("t"), F.col("amount").cast("double").alias("y"))
-        .where((F.col("t") >= 0) & (F.col("t") < months))
-        .groupBy("product_id")
-        .agg(F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"))
-    )
     categories = products.where(F.col("category").isNotNull()).select("product_id", "category")
-    sums = (
-        fact.select("product_id")
-        .distinct()
-        .join(categories, "product_id")
-        .join(per_product, "product_id", "left")
-        .groupBy("category")
-        .agg(F.coalesce(F.sum("sy"), F.lit(0.0)).alias("sy"), F.coalesce(F.sum("sty"), F.lit(0.0)).alias("sty"))
-    )
+    rows = fact.join(broadcast_if_small(categories), "product_id")
+    return _trend_from_rows(rows, first_year, months, horizon)
+
+
+def _trend_from_rows(rows: DataFrame, first_year: int = 2015, months: int = 48, horizon: int = 3) -> DataFrame:
+    """Closed-form least-squares fit per category of rows (category, order_date, amount)."""
+    t = (F.year("order_date") - first_year) * 12 + F.month("order_date") - 1
+    inside = F.col("amount").isNotNull() & (t >= 0) & (t < months)
+    y = F.when(inside, F.col("amount").cast("double")).otherwise(F.lit(0.0))
+    sums = rows.groupBy("category").agg(F.sum(y).alias("sy"), F.sum(y * t).alias("sty"))
     n = float(months)
     st = n * (n - 1) / 2
     stt = (n - 1) * n * (2 * n - 1) / 6

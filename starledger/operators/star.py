@@ -93,7 +93,8 @@ def fact_orders(
     """Line-grain fact: every (header row, line) pair with identical non-null order id.
 
     The customer key is resolved on the (smaller) header side before the
-    header-line join; the product key after it. Measures keep their nulls.
+    header-line join; the product key after it, by broadcast when the product
+    dimension is small. Measures keep their nulls.
     """
     keyed_headers = lookup(
         headers.select("order_id", "order_date", *CUSTOMER_KEY).where(F.col("order_id").isNotNull()),
@@ -101,15 +102,34 @@ def fact_orders(
         CUSTOMER_KEY,
         "customer_id",
     ).select("order_id", "order_date", "customer_id")
+    # Headers and lines are the two largest inputs: always a shuffled
+    # sort-merge join on order id, never a broadcast of either side (a small
+    # compressed file can hide a large table).
     pairs = keyed_headers.join(
-        lines.where(F.col("order_id").isNotNull()).select(
-            "order_id", "quantity", "amount", "profit", *PRODUCT_KEY
-        ),
+        lines.where(F.col("order_id").isNotNull())
+        .select("order_id", "quantity", "amount", "profit", *PRODUCT_KEY)
+        .hint("merge"),
         "order_id",
     )
     return lookup(pairs, products, PRODUCT_KEY, "product_id").select(*FACT_COLUMNS)
 
 
+def header_line_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every (header row, line row) pair with identical non-null order id, with natural keys.
+
+    Columns: order_id, order_date, customer_name, state, city, quantity,
+    amount, profit, category, sub_category. Same join strategy as
+    :func:`fact_orders`.
+    """
+    h = headers.where(F.col("order_id").isNotNull()).select("order_id", "order_date", *CUSTOMER_KEY)
+    l = (
+        lines.where(F.col("order_id").isNotNull())
+        .select("order_id", "quantity", "amount", "profit", *PRODUCT_KEY)
+        .hint("merge")
+    )
+    return h.join(l, "order_id")
+
+
 def mode_value(df: DataFrame, column: Column) -> object | None:
     """Most frequent non-null value of ``column`` over all rows; the smallest wins a tie.
 

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import approximate
+from starledger.operators import approximate, reports
 from starledger.plans.first_load import FirstLoad
 from starledger.plans.inputs import RawInputs
 
 
 def approx_monthly_unique_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     load = FirstLoad.from_folder(spark, data_dir)
-    return approximate.approx_monthly_unique_customers(load.dim_date, load.fact_orders)
+    return approximate.approx_monthly_unique_customers(load.dim_date, reports.with_customer_key(load.natural_fact))
 
 
 def approx_amount_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +26,8 @@ def approx_top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duplicate_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approximate.approx_duplicate_rate(FirstLoad.from_folder(spark, data_dir).fact_orders)
+    return approximate.approx_duplicate_rate(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def revenue_trend_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = FirstLoad.from_folder(spark, data_dir)
-    return approximate.revenue_trend_forecast(load.fact_orders, load.dim_products)
+    return approximate.revenue_trend_forecast_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact)

@@ -67,6 +67,16 @@ class FirstLoad:
     def stg_fact_orders(self) -> DataFrame:
         return staging.stg_fact_orders(self.fact_orders)
 
+    @cached_property
+    def natural_fact(self) -> DataFrame:
+        """The fact's rows with natural keys instead of surrogate ids.
+
+        It has exactly the rows of ``fact_orders`` (each id stands one-to-one
+        for its natural key), so reports that only group or count customers
+        and products use it and skip building and joining the dimensions.
+        """
+        return star.header_line_pairs(self.headers, self.lines)
+
 
 def dim_customers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension of a first full load, ids in natural-key order."""
@@ -101,36 +111,33 @@ def top_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue report over the first-load star."""
     load = FirstLoad.from_folder(spark, data_dir)
-    return reports.monthly_revenue(load.dim_date, load.fact_orders)
+    return reports.monthly_revenue(load.dim_date, reports.with_customer_key(load.natural_fact))
 
 
 def daily_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue report over the first-load star."""
     load = FirstLoad.from_folder(spark, data_dir)
-    return reports.daily_revenue(load.dim_date, load.fact_orders)
+    return reports.daily_revenue(load.dim_date, reports.with_customer_key(load.natural_fact))
 
 
 def top_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most profitable customers of the first-load star."""
-    load = FirstLoad.from_folder(spark, data_dir)
-    return reports.top_customers(load.dim_customers, load.fact_orders)
+    return reports.top_customers_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def customer_profit_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer ranked by total profit."""
-    load = FirstLoad.from_folder(spark, data_dir)
-    return reports.customer_profit_ranking(load.dim_customers, load.fact_orders)
+    return reports.customer_profit_ranking_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def monthly_revenue_by_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per product category."""
-    load = FirstLoad.from_folder(spark, data_dir)
-    return reports.monthly_revenue_by_category(load.fact_orders, load.dim_products)
+    return reports.monthly_revenue_by_category_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def order_revenue_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order ranked by its total amount."""
-    return reports.order_revenue_rank(FirstLoad.from_folder(spark, data_dir).fact_orders)
+    return reports.order_revenue_rank(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def target_vs_actual_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,19 +149,22 @@ def target_vs_actual_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_measures_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_measures(FirstLoad.from_folder(spark, data_dir).fact_orders)
+    return quality.null_measures(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def duplicate_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_rate(FirstLoad.from_folder(spark, data_dir).fact_orders)
+    return quality.duplicate_rate(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def null_customers_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_customers(FirstLoad.from_folder(spark, data_dir).dim_customers)
+    # Members are the distinct natural keys; the check never reads their ids.
+    load = FirstLoad.from_folder(spark, data_dir)
+    return quality.null_customers(load.headers.select(*star.CUSTOMER_KEY).distinct())
 
 
 def null_products_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_products(FirstLoad.from_folder(spark, data_dir).dim_products)
+    load = FirstLoad.from_folder(spark, data_dir)
+    return quality.null_products(load.loaded_lines.select(*star.PRODUCT_KEY).distinct())
 
 
 def orphan_products_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +185,7 @@ def model_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines dropped by the staging rules, by first broken rule."""
-    return staging.staging_rejects(FirstLoad.from_folder(spark, data_dir).fact_orders)
+    return staging.staging_rejects(FirstLoad.from_folder(spark, data_dir).natural_fact)
 
 
 def check_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +211,4 @@ def check_foreign_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-load fact lines whose natural keys are not yet stored dimension members."""
     raw = RawInputs.from_folder(spark, data_dir)
     load = FirstLoad.from_raw(raw.order_headers, raw.order_lines)
-    pairs = load.headers.where(F.col("order_id").isNotNull()).select(
-        "order_id", *star.CUSTOMER_KEY
-    ).join(load.lines.select("order_id", *star.PRODUCT_KEY), "order_id")
-    return quality.check_foreign_keys(pairs, raw.customer_keys, raw.product_keys)
+    return quality.check_foreign_keys(load.natural_fact, raw.customer_keys, raw.product_keys)

@@ -20,7 +20,7 @@ import datetime as dt
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,8 +95,10 @@ class Warehouse:
     def write_batch(self, table: str, df: DataFrame, batch_id: int) -> int:
         """Replace ``table``'s folder for ``batch_id`` with ``df``; return the rows stored."""
         target = f"{self.path(table)}/batch_id={batch_id}"
-        df.select(*[f.name for f in STAR_TABLES[table].fields]).write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(STAR_TABLES[table]).parquet(target).count()
+        written = Observation(f"{table}_{batch_id}")
+        rows = df.select(*[f.name for f in STAR_TABLES[table].fields]).observe(written, F.count(F.lit(1)).alias("n"))
+        rows.write.mode("overwrite").parquet(target)
+        return int(written.get["n"])
 
     def commit(self, batch_id: int, last_load_date: dt.datetime) -> None:
         """Write the tracker row of ``batch_id``; this makes the batch visible to readers."""
