@@ -51,20 +51,25 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def _exists(self, table: str) -> bool:
+    def _fs_path(self, table: str):
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _exists(self, table: str) -> bool:
+        fs, path = self._fs_path(table)
+        return fs.exists(path)
 
     def create_tables(self) -> None:
-        """Create every missing star table and the tracker as an empty folder (idempotent)."""
+        """Create every missing star table and the tracker as an empty folder (idempotent).
+
+        Tables are always read with their fixed schemas, so an empty folder is
+        an empty table; creating it needs no Spark job.
+        """
         for table in [*STAR_TABLES, TRACKER]:
-            if not self._exists(table):
-                schema = schemas.LOAD_TRACKER if table == TRACKER else _with_batch(STAR_TABLES[table])
-                self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch_id").parquet(
-                    self.path(table)
-                )
+            fs, path = self._fs_path(table)
+            if not fs.exists(path):
+                fs.mkdirs(path)
 
     def _read_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
         if not self._exists(table):
