@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.operators.keys import broadcast_if_small
 from starledger.schemas import DECLARED_LENGTHS
 
 NULL_CUSTOMER_WARN_ABOVE = 50
@@ -85,26 +86,50 @@ def _check_row(df: DataFrame, value: str, name: str, table: str, severity: str,
     )
 
 
+def _fact_checks(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The three fact-side checks in one pass: null measures, duplicate rate, orphan products.
+
+    The fact is read once; the product ids (one row per member) are joined
+    on, broadcast only when their count is small.
+    """
+    members = broadcast_if_small(products.select(F.col("product_id").alias("_member")).distinct())
+    joined = fact.join(members, F.col("product_id") == F.col("_member"), "left")
+    totals = joined.agg(
+        F.count_if(_null_measure(fact)).alias("null_rows"),
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_distinct("order_id").alias("unique_orders"),
+        F.count_if(F.col("_member").isNull()).alias("orphan_rows"),
+    )
+    rate = F.coalesce(
+        F.try_divide((F.col("total_rows") - F.col("unique_orders")).cast("double"), F.col("total_rows")),
+        F.lit(0.0),
+    )
+    return totals.select(
+        F.col("null_rows").cast("double").alias("null_measures"),
+        rate.alias("duplicate_rate"),
+        F.col("orphan_rows").cast("double").alias("orphan_products"),
+    )
+
+
 def quality_gate(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The five warehouse checks, one row each, with a per-check and an overall verdict.
 
     ``passed`` is observed <= threshold; ``gate_passed`` (on every row) is
     true when every critical check passes. Warnings never fail the gate.
     """
+    fact_side = _fact_checks(fact, products).selectExpr(
+        "stack(3, 'null_measures', 'fact_orders', 'critical', null_measures, CAST(0 AS DOUBLE),"
+        f" 'duplicate_rate', 'fact_orders', 'warning', duplicate_rate, CAST({DUPLICATE_RATE_WARN_ABOVE} AS DOUBLE),"
+        " 'orphan_products', 'fact_orders', 'critical', orphan_products, CAST(0 AS DOUBLE))"
+        " AS (check_name, table_name, severity, observed, threshold)"
+    )
     rows = [
-        _check_row(null_measures(fact), "null_rows", "null_measures", "fact_orders", "critical", 0),
-        _check_row(
-            duplicate_rate(fact), "duplicate_rate", "duplicate_rate", "fact_orders", "warning",
-            DUPLICATE_RATE_WARN_ABOVE,
-        ),
+        fact_side,
         _check_row(
             null_customers(customers), "null_names", "null_customers", "dim_customers", "warning",
             NULL_CUSTOMER_WARN_ABOVE,
         ),
         _check_row(null_products(products), "null_products", "null_products", "dim_products", "critical", 0),
-        _check_row(
-            orphan_products(fact, products), "orphan_rows", "orphan_products", "fact_orders", "critical", 0
-        ),
     ]
     report = rows[0]
     for r in rows[1:]:

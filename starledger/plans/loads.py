@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starledger.operators import audits, quality, reports, staging, star
 from starledger.operators.keys import assign_ids, unseen_members
 from starledger.plans.inputs import RawInputs
-from starledger.session import scratch_path
+from starledger.session import scratch_path, write_and_read
 from starledger.sources.warehouse import REPORT_COMMENT, STAR_TABLES, TRACKER, Warehouse
 
 LOAD_TABLES = (*STAR_TABLES, TRACKER)
@@ -65,17 +65,26 @@ class BatchCandidate:
         return self.last_batch + 1
 
     @cached_property
+    def _batch(self) -> tuple[DataFrame, dict]:
+        # The parsed batch is read by every star table; write it once.
+        return write_and_read(
+            star.batch_headers(self.headers_raw, self.watermark),
+            "batch-headers",
+            {"n": F.count(F.lit(1)), "d": F.max("order_date")},
+        )
+
+    @property
     def headers(self) -> DataFrame:
-        return star.batch_headers(self.headers_raw, self.watermark)
+        return self._batch[0]
 
     @cached_property
     def lines(self) -> DataFrame:
         return star.batch_lines(self.lines_raw, self.headers)
 
-    @cached_property
+    @property
     def batch_stats(self) -> tuple[int, dt.date | None]:
-        row = self.headers.agg(F.count(F.lit(1)).alias("n"), F.max("order_date").alias("d")).first()
-        return int(row["n"]), row["d"]
+        stats = self._batch[1]
+        return int(stats["n"]), stats["d"]
 
     @property
     def is_empty(self) -> bool:

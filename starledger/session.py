@@ -36,12 +36,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/starledger-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return a DataFrame reading it.
+def write_and_read(df: DataFrame, label: str, observe: dict | None = None) -> tuple[DataFrame, dict]:
+    """Write ``df`` once to a fresh scratch folder and return a DataFrame reading it back.
 
-    Used where a result must not change between evaluations (sampled range
-    boundaries, sequence numbers) and to cut lineage so that a lost executor
-    recomputes from the checkpoint rather than from the raw inputs.
+    ``observe`` maps names to aggregate columns computed during the write
+    (no extra job); their values are returned with the DataFrame. Reused
+    intermediate results are written rather than cached, so a lost executor
+    never forces recomputation from the raw inputs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from pyspark.sql import Observation
+
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    observed: dict = {}
+    if observe:
+        obs = Observation(f"{label}_{uuid.uuid4().hex[:8]}")
+        df = df.observe(obs, *[col.alias(name) for name, col in observe.items()])
+        df.write.parquet(path)
+        observed = dict(obs.get)
+    else:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observed
