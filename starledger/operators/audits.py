@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import parse_date_lenient, parse_date_strict
 from starledger.functions.labels import calendar_month_start, first_number
 from starledger.functions.text import normalize_blanks, normalize_name
+from starledger.operators.keys import broadcast_if_small
 from starledger.operators.star import CUSTOMER_KEY, EPOCH_WATERMARK, after_watermark, typed_headers
 
 HEADER_RECORD = ("order_id", "order_date", "customer_name", "state", "city")
@@ -258,7 +259,8 @@ def watermark_history(tracker: DataFrame, headers: DataFrame) -> DataFrame:
     """Each committed batch with its mark, the previous mark and the header rows in between.
 
     Header rows are first counted per parsed date (at most one row per
-    calendar day), and only that small table meets the tracker's windows.
+    calendar day), and only that table meets the tracker's windows (a range
+    join, broadcast when the per-date table is small).
     """
     batches = tracker.groupBy("batch_id").agg(F.max("last_load_date").alias("last_load_date"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -275,7 +277,7 @@ def watermark_history(tracker: DataFrame, headers: DataFrame) -> DataFrame:
     in_window = (F.col("d").cast("timestamp_ntz") > F.col("previous_mark")) & (
         F.col("d").cast("timestamp_ntz") <= F.col("last_load_date")
     )
-    counted = marks.join(F.broadcast(per_date), in_window, "left").groupBy(
+    counted = marks.join(broadcast_if_small(per_date), in_window, "left").groupBy(
         "batch_id", "last_load_date", "previous_mark"
     ).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("window_rows"))
     return counted
@@ -342,7 +344,7 @@ def replay_daily_loads(headers: DataFrame, lines: DataFrame) -> DataFrame:
         "_mark_before", F.greatest(epoch, F.coalesce(F.max("_day_max").over(before), epoch))
     ).withColumn("watermark_after", F.greatest(epoch, F.coalesce(F.max("_day_max").over(upto), epoch)))
     marks = days.select("landing_date", "_mark_before")
-    loaded = typed.join(F.broadcast(marks), "landing_date").where(F.col("d") > F.col("_mark_before"))
+    loaded = typed.join(broadcast_if_small(marks), "landing_date").where(F.col("d") > F.col("_mark_before"))
     headers_loaded = loaded.groupBy("landing_date").agg(F.count(F.lit(1)).alias("headers_loaded"))
     batch_orders = (
         loaded.where(F.col("order_id").isNotNull())
