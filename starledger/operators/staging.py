@@ -30,6 +30,18 @@ def staging_pick_order() -> list[Column]:
     ]
 
 
+def staging_pick_order_by_key() -> list[Column]:
+    """:func:`staging_pick_order` for a fact carrying natural keys instead of ids.
+
+    Surrogate ids are numbered in natural-key order with nulls first, so
+    ordering by id equals ordering by the natural key with nulls first.
+    """
+    return [
+        *staging_pick_order()[:4],
+        *[F.col(c).asc_nulls_first() for c in ("category", "sub_category", "customer_name", "state", "city")],
+    ]
+
+
 def passes_business_rules() -> Column:
     """Non-null order id and date, ``amount > 0`` and ``profit >= -2 * amount`` (inclusive)."""
     return (
@@ -57,6 +69,17 @@ def stg_fact_orders(fact: DataFrame) -> DataFrame:
     )
 
 
+def stg_fact_orders_by_key(fact: DataFrame) -> DataFrame:
+    """:func:`stg_fact_orders` over a fact carrying natural keys; picks the same line per order."""
+    pick = Window.partitionBy("order_id").orderBy(*staging_pick_order_by_key())
+    return (
+        fact.where(passes_business_rules())
+        .withColumn("_pick", F.row_number().over(pick))
+        .where(F.col("_pick") == 1)
+        .drop("_pick")
+    )
+
+
 def top_revenue(staged: DataFrame) -> DataFrame:
     """Every staged row ranked 1..n by amount descending, ties by order id ascending."""
     ranked = number_rows(

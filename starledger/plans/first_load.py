@@ -104,8 +104,8 @@ def stg_fact_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged line ranked by amount."""
-    return staging.top_revenue(FirstLoad.from_folder(spark, data_dir).stg_fact_orders)
+    """Every staged line ranked by amount (the ranking never reads ids, so no dimensions are built)."""
+    return staging.top_revenue(staging.stg_fact_orders_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact))
 
 
 def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging model's seven declared tests."""
-    return staging.model_tests(FirstLoad.from_folder(spark, data_dir).stg_fact_orders)
+    return staging.model_tests(staging.stg_fact_orders_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact))
 
 
 def staging_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:

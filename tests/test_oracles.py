@@ -74,3 +74,17 @@ def test_matches_reference_on_small_tables(spark, sf_small, job, reference):
 def test_monthly_revenue_is_newest_first(spark, sf_small):
     rows = [(r["year"], r["month"]) for r in first_load.monthly_revenue_report(spark, sf_small).collect()]
     assert rows == sorted(rows, reverse=True)
+
+
+def test_pick_over_natural_keys_equals_pick_over_ids(spark, odd_dir):
+    from collections import Counter
+
+    from starledger.operators import staging
+    from starledger.plans.first_load import FirstLoad
+
+    load = FirstLoad.from_folder(spark, odd_dir)
+    by_id = load.stg_fact_orders.select("order_id", "order_date", "quantity", "amount", "profit")
+    by_key = staging.stg_fact_orders_by_key(load.natural_fact).select(
+        "order_id", "order_date", "quantity", "amount", "profit"
+    )
+    assert Counter(map(tuple, by_id.collect())) == Counter(map(tuple, by_key.collect()))
