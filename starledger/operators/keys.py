@@ -54,6 +54,15 @@ def unseen_members(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]
     return null_safe_join(distinct, stored.select(*keys), keys, "left_anti")
 
 
+def one_id_per_key(dim: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Members with one id per natural key (the smallest), so a lookup never multiplies rows.
+
+    Stored dimensions should hold each natural key once; this makes lookups
+    safe even when an earlier load stored a key twice.
+    """
+    return dim.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col, *keys)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count against ``max_rows``.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import audits, quality, reports, staging, star
-from starledger.operators.keys import assign_ids, unseen_members
+from starledger.operators.keys import assign_ids, one_id_per_key, unseen_members
 from starledger.plans.inputs import RawInputs
 from starledger.session import scratch_path, write_and_read
 from starledger.sources.warehouse import REPORT_COMMENT, STAR_TABLES, TRACKER, Warehouse
@@ -112,8 +112,12 @@ class BatchCandidate:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        customers = self.stored_customers.unionByName(self.new_customers)
-        products = self.stored_products.unionByName(self.new_products)
+        customers = one_id_per_key(self.stored_customers, star.CUSTOMER_KEY, "customer_id").unionByName(
+            self.new_customers
+        )
+        products = one_id_per_key(self.stored_products, star.PRODUCT_KEY, "product_id").unionByName(
+            self.new_products
+        )
         return star.fact_orders(self.headers, self.lines, customers, products)
 
     @cached_property
@@ -273,8 +277,8 @@ def rebuild_with_stored_keys_job(spark: SparkSession, data_dir: str) -> DataFram
     fact = star.fact_orders(
         headers,
         lines,
-        wh.uncommitted("dim_customers").select("customer_id", *star.CUSTOMER_KEY),
-        wh.uncommitted("dim_products").select("product_id", *star.PRODUCT_KEY),
+        one_id_per_key(wh.uncommitted("dim_customers"), star.CUSTOMER_KEY, "customer_id"),
+        one_id_per_key(wh.uncommitted("dim_products"), star.PRODUCT_KEY, "product_id"),
     )
     path = wh.path("fact_orders_rebuilt")
     fact.write.mode("overwrite").parquet(path)
