@@ -17,7 +17,7 @@ from starledger.functions.dates import parse_date_lenient, parse_date_strict
 from starledger.functions.labels import calendar_month_start, first_number
 from starledger.functions.text import normalize_blanks, normalize_name
 from starledger.operators.keys import broadcast_if_small
-from starledger.operators.star import CUSTOMER_KEY, EPOCH_WATERMARK, after_watermark, typed_headers
+from starledger.operators.star import CUSTOMER_KEY, EPOCH_WATERMARK, after_watermark, ntz_literal, typed_headers
 
 HEADER_RECORD = ("order_id", "order_date", "customer_name", "state", "city")
 
@@ -95,7 +95,7 @@ def _day_after(watermark: Column) -> Column:
 
 def late_order_report(headers: DataFrame, watermark: dt.datetime | None) -> DataFrame:
     """Header rows the strict watermark skips although they landed after the last load."""
-    mark = F.lit(watermark or EPOCH_WATERMARK).cast("timestamp_ntz")
+    mark = ntz_literal(watermark or EPOCH_WATERMARK)
     parsed = parse_date_strict("order_date")
     skipped = headers.select("order_id", parsed.alias("d"), "landed_at").where(
         (F.col("d") <= F.to_date(mark)) & (F.col("landed_at") >= _day_after(mark))
@@ -112,7 +112,7 @@ def late_lines_report(
     headers: DataFrame, lines: DataFrame, watermark: dt.datetime | None
 ) -> DataFrame:
     """Lines that landed after their order was loaded, per order id."""
-    mark = F.lit(watermark or EPOCH_WATERMARK).cast("timestamp_ntz")
+    mark = ntz_literal(watermark or EPOCH_WATERMARK)
     loaded = (
         headers.where(F.col("order_id").isNotNull() & (parse_date_strict("order_date") <= F.to_date(mark)))
         .select("order_id")
@@ -208,7 +208,7 @@ def customer_name_variants(headers: DataFrame) -> DataFrame:
 def tracker_state(tracker: DataFrame) -> DataFrame:
     """One row: high-water mark (1900-01-01 when empty), last and next batch id."""
     return tracker.agg(
-        F.coalesce(F.max("last_load_date"), F.lit(EPOCH_WATERMARK).cast("timestamp_ntz")).alias("last_load_date"),
+        F.coalesce(F.max("last_load_date"), ntz_literal(EPOCH_WATERMARK)).alias("last_load_date"),
         F.coalesce(F.max("batch_id"), F.lit(0).cast("bigint")).alias("last_batch_id"),
     ).withColumn("next_batch_id", F.col("last_batch_id") + 1)
 
@@ -230,7 +230,7 @@ def new_data_probe(headers: DataFrame, watermark: dt.datetime) -> DataFrame:
         (F.col("new_rows") > 0).alias("has_new"),
         "new_rows",
         "new_orders",
-        F.lit(watermark).cast("timestamp_ntz").alias("watermark"),
+        ntz_literal(watermark).alias("watermark"),
     )
 
 
@@ -266,7 +266,7 @@ def watermark_history(tracker: DataFrame, headers: DataFrame) -> DataFrame:
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = batches.withColumn(
         "previous_mark",
-        F.coalesce(F.max("last_load_date").over(earlier), F.lit(EPOCH_WATERMARK).cast("timestamp_ntz")),
+        F.coalesce(F.max("last_load_date").over(earlier), ntz_literal(EPOCH_WATERMARK)),
     )
     per_date = (
         headers.select(parse_date_strict("order_date").alias("d"))

@@ -46,9 +46,18 @@ def typed_headers(headers: DataFrame, parser=parse_date_strict) -> DataFrame:
     return renamed.withColumn("order_date", parser(F.col("order_date_text")))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-time-zone literal, independent of every time-zone setting.
+
+    Built from text: a Python ``datetime`` literal would pass through the
+    session time zone and could shift by hours.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def after_watermark(order_date: Column, watermark: dt.datetime | Column) -> Column:
     """True when a parsed date is strictly after the watermark (null dates are never after)."""
-    mark = watermark if isinstance(watermark, Column) else F.lit(watermark).cast("timestamp_ntz")
+    mark = watermark if isinstance(watermark, Column) else ntz_literal(watermark)
     return order_date.cast("timestamp_ntz") > mark
 
 
