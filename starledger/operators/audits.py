@@ -172,6 +172,19 @@ def current_order_headers(headers: DataFrame) -> DataFrame:
     )
 
 
+def merge_current_headers(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert header records into a current-headers table keyed by order id.
+
+    The stored current records and the incoming ones compete under the same
+    rule as :func:`current_order_headers`, so merging a table into itself, or
+    merging an older copy of a record, changes nothing.
+    """
+    records = incoming.select(*HEADER_RECORD, "landed_at")
+    if current is not None:
+        records = current.select(*HEADER_RECORD, "landed_at").unionByName(records)
+    return current_order_headers(records)
+
+
 def dedupe_header_records(headers: DataFrame) -> DataFrame:
     """Distinct header records (nulls equal) with their copy count and first landing time."""
     return headers.groupBy(*HEADER_RECORD).agg(

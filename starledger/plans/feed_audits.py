@@ -98,9 +98,9 @@ def conflicting_headers_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_order_headers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current header per order id, merged into a keyed table and read back."""
-    current = audits.current_order_headers(_raw(spark, data_dir).order_headers)
     path = scratch_path(spark, "current-headers")
-    current.repartition("order_id").write.mode("overwrite").parquet(path)
+    merged = audits.merge_current_headers(None, _raw(spark, data_dir).order_headers)
+    merged.repartition("order_id").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -161,9 +161,11 @@ def stream_monthly_revenue(
     the report is recomputed from those partials and overwritten.
     """
     report_path = paths.output("monthly_revenue")
+    refreshed: list[bool] = []
 
     def refresh(session: SparkSession) -> None:
         monthly_report_from_state(session, paths).write.mode("overwrite").parquet(report_path)
+        refreshed.append(True)
 
     pairs = header_line_pairs(
         read_header_stream(spark, headers_path, files_per_trigger),
@@ -192,7 +194,9 @@ def stream_monthly_revenue(
         .trigger(availableNow=True)
         .start()
     )
-    refresh(spark)
+    if not refreshed:
+        # No new files in this run (for example a restart): publish the current state.
+        refresh(spark)
     return spark.read.parquet(report_path).orderBy(F.col("year").desc(), F.col("month").desc())
 
 

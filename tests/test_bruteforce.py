@@ -239,3 +239,16 @@ def test_refresh_and_models_report_their_tables(spark, sf_small):
     models = {r[0]: (r[1], r[2]) for r in loads.build_models_job(spark, sf_small).collect()}
     n = first_load.stg_fact_orders_table(spark, sf_small).count()
     assert models == {"stg_fact_orders": ("table", n), "top_revenue": ("view", n)}
+
+
+def test_current_headers_merge_is_idempotent(spark, odd_dir):
+    from starledger.operators import audits
+    from starledger.plans.inputs import RawInputs
+
+    headers = RawInputs.from_folder(spark, odd_dir).order_headers
+    once = audits.merge_current_headers(None, headers)
+    twice = audits.merge_current_headers(once, once)
+    with_old_copy = audits.merge_current_headers(once, headers.limit(50))
+    rows = Counter(map(tuple, once.collect()))
+    assert Counter(map(tuple, twice.collect())) == rows
+    assert Counter(map(tuple, with_old_copy.collect())) == rows
