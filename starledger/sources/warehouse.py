@@ -151,5 +151,14 @@ class Warehouse:
             self.spark.sql(f"COMMENT ON TABLE {table} IS '{escaped}'")
         return self.spark.table(table)
 
+    def create_snapshot(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as report ``name`` unless it already exists; return what is stored.
+
+        The snapshot stays as first written (stale) until :meth:`replace_report`
+        refreshes it.
+        """
+        df.write.mode("ignore").parquet(self.report_path(name))
+        return self.spark.read.parquet(self.report_path(name))
+
     def table_comment(self, name: str) -> str | None:
         return self.spark.catalog.getTable(self.catalog_name(name)).description

@@ -113,3 +113,12 @@ def test_daily_run_gates_before_commit(spark, sf_small):
     assert len(verdicts) == 1
     if not verdicts.pop():
         assert all(r["rows_committed"] == 0 for r in rows)
+
+
+def test_snapshot_is_kept_until_refreshed(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = wh.create_snapshot("s", spark.range(3))
+    again = wh.create_snapshot("s", spark.range(10))
+    assert first.count() == again.count() == 3
+    assert wh.replace_report("s", spark.range(10), "refreshed").count() == 10
+    assert wh.table_comment("s") == "refreshed"
