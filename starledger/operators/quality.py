@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.keys import broadcast_if_small
+from starledger.operators.keys import broadcast_if_small, null_safe_join
 from starledger.schemas import DECLARED_LENGTHS
 
 NULL_CUSTOMER_WARN_ABOVE = 50
@@ -86,19 +86,12 @@ def _check_row(df: DataFrame, value: str, name: str, table: str, severity: str,
     )
 
 
-def _fact_checks(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """The three fact-side checks in one pass: null measures, duplicate rate, orphan products.
-
-    The fact is read once; the product ids (one row per member) are joined
-    on, broadcast only when their count is small.
-    """
-    members = broadcast_if_small(products.select(F.col("product_id").alias("_member")).distinct())
-    joined = fact.join(members, F.col("product_id") == F.col("_member"), "left")
+def _fact_check_totals(joined: DataFrame, null_measure, member_missing) -> DataFrame:
     totals = joined.agg(
-        F.count_if(_null_measure(fact)).alias("null_rows"),
+        F.count_if(null_measure).alias("null_rows"),
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("order_id").alias("unique_orders"),
-        F.count_if(F.col("_member").isNull()).alias("orphan_rows"),
+        F.count_if(member_missing).alias("orphan_rows"),
     )
     rate = F.coalesce(
         F.try_divide((F.col("total_rows") - F.col("unique_orders")).cast("double"), F.col("total_rows")),
@@ -111,29 +104,45 @@ def _fact_checks(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def quality_gate(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The five warehouse checks, one row each, with a per-check and an overall verdict.
+def _fact_checks(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The three fact-side checks in one pass: null measures, duplicate rate, orphan products.
 
-    ``passed`` is observed <= threshold; ``gate_passed`` (on every row) is
-    true when every critical check passes. Warnings never fail the gate.
+    The fact is read once; the product ids (one row per member) are joined
+    on, broadcast only when their count is small.
     """
-    fact_side = _fact_checks(fact, products).selectExpr(
+    members = broadcast_if_small(products.select(F.col("product_id").alias("_member")).distinct())
+    joined = fact.join(members, F.col("product_id") == F.col("_member"), "left")
+    return _fact_check_totals(joined, _null_measure(fact), F.col("_member").isNull())
+
+
+def _fact_checks_by_key(fact: DataFrame, product_members: DataFrame) -> DataFrame:
+    """:func:`_fact_checks` for a fact carrying product natural keys instead of ids.
+
+    A line is an orphan exactly when its natural key has no member, which is
+    when an id lookup would fail.
+    """
+    members = broadcast_if_small(
+        product_members.select("category", "sub_category").distinct().withColumn("_member", F.lit(True))
+    )
+    joined = null_safe_join(fact, members, ("category", "sub_category"), "left")
+    return _fact_check_totals(joined, _null_measure(fact), F.col("_member").isNull())
+
+
+def _gate_report(fact_side: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    long = fact_side.selectExpr(
         "stack(3, 'null_measures', 'fact_orders', 'critical', null_measures, CAST(0 AS DOUBLE),"
         f" 'duplicate_rate', 'fact_orders', 'warning', duplicate_rate, CAST({DUPLICATE_RATE_WARN_ABOVE} AS DOUBLE),"
         " 'orphan_products', 'fact_orders', 'critical', orphan_products, CAST(0 AS DOUBLE))"
         " AS (check_name, table_name, severity, observed, threshold)"
     )
-    rows = [
-        fact_side,
+    report = long.unionByName(
         _check_row(
             null_customers(customers), "null_names", "null_customers", "dim_customers", "warning",
             NULL_CUSTOMER_WARN_ABOVE,
-        ),
-        _check_row(null_products(products), "null_products", "null_products", "dim_products", "critical", 0),
-    ]
-    report = rows[0]
-    for r in rows[1:]:
-        report = report.unionByName(r)
+        )
+    ).unionByName(
+        _check_row(null_products(products), "null_products", "null_products", "dim_products", "critical", 0)
+    )
     passed = F.col("observed") <= F.col("threshold")
     critical_ok = F.when(F.col("severity") == "critical", passed.cast("int")).otherwise(1)
     # Five rows: the gate verdict is a minimum over the whole (tiny) report.
@@ -142,6 +151,20 @@ def quality_gate(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def quality_gate(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The five warehouse checks, one row each, with a per-check and an overall verdict.
+
+    ``passed`` is observed <= threshold; ``gate_passed`` (on every row) is
+    true when every critical check passes. Warnings never fail the gate.
+    """
+    return _gate_report(_fact_checks(fact, products), customers, products)
+
+
+def quality_gate_by_key(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`quality_gate` over a fact and members given by natural keys only (no ids)."""
+    return _gate_report(_fact_checks_by_key(fact, products), customers, products)
+
+
 def enforce_gate(report: DataFrame) -> DataFrame:
     """Raise :class:`QualityGateFailed` unless the gate passed; return the collected report."""
     rows = report.collect()

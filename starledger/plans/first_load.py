@@ -174,8 +174,14 @@ def orphan_products_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five warehouse checks over a first load, with the gate verdict."""
+    # Ids stand one-to-one for natural keys, so the checks run on natural keys
+    # and the dimensions are never numbered.
     load = FirstLoad.from_folder(spark, data_dir)
-    return quality.quality_gate(load.fact_orders, load.dim_customers, load.dim_products)
+    return quality.quality_gate_by_key(
+        load.natural_fact,
+        load.headers.select(*star.CUSTOMER_KEY).distinct(),
+        load.loaded_lines.select(*star.PRODUCT_KEY).distinct(),
+    )
 
 
 def model_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
