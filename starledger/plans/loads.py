@@ -261,7 +261,8 @@ def rebuild_with_stored_keys_job(spark: SparkSession, data_dir: str) -> DataFram
     """Rebuild the whole fact from all raw history, keeping every stored surrogate id.
 
     Kept headers are all whose date parses strictly, at any date. Unseen
-    members are appended to the dimensions; the fact table is replaced in full.
+    members are appended to the dimensions and the fact table is replaced in
+    full, both under a new batch id committed with the unchanged watermark.
     """
     raw = RawInputs.from_folder(spark, data_dir)
     wh = _seeded_warehouse(spark, raw, "rebuild")
@@ -280,9 +281,11 @@ def rebuild_with_stored_keys_job(spark: SparkSession, data_dir: str) -> DataFram
         one_id_per_key(wh.uncommitted("dim_customers"), star.CUSTOMER_KEY, "customer_id"),
         one_id_per_key(wh.uncommitted("dim_products"), star.PRODUCT_KEY, "product_id"),
     )
-    path = wh.path("fact_orders_rebuilt")
-    fact.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    wh.replace_fact(fact, batch_id)
+    # The rebuild is committed as its own batch with the unchanged high-water
+    # mark, so readers see it and later incremental loads start where they would.
+    wh.commit(batch_id, audits.read_watermark(wh.tracker())[0])
+    return wh.table("fact_orders").drop("batch_id")
 
 
 def build_models(wh: Warehouse) -> DataFrame:

@@ -105,6 +105,12 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(target)
         return int(written.get["n"])
 
+    def replace_fact(self, df: DataFrame, batch_id: int) -> None:
+        """Replace the whole fact table with ``df``, stored under ``batch_id``."""
+        df.select(*[f.name for f in STAR_TABLES["fact_orders"].fields]).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        ).write.mode("overwrite").partitionBy("batch_id").parquet(self.path("fact_orders"))
+
     def commit(self, batch_id: int, last_load_date: dt.datetime) -> None:
         """Write the tracker row of ``batch_id``; this makes the batch visible to readers."""
         row = self.spark.createDataFrame([(last_load_date,)], "last_load_date timestamp_ntz")
