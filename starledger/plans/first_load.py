@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators import quality, reports, staging, star
 from starledger.plans.inputs import RawInputs
+from starledger.session import run_concurrently
 
 
 @dataclass
@@ -61,7 +62,8 @@ class FirstLoad:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.fact_orders(self.headers, self.lines, self.dim_customers, self.dim_products)
+        customers, products = run_concurrently(lambda: self.dim_customers, lambda: self.dim_products)
+        return star.fact_orders(self.headers, self.lines, customers, products)
 
     @cached_property
     def stg_fact_orders(self) -> DataFrame:

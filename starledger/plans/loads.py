@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starledger.operators import audits, quality, reports, staging, star
 from starledger.operators.keys import assign_ids, one_id_per_key, unseen_members
 from starledger.plans.inputs import RawInputs
-from starledger.session import scratch_path, write_and_read
+from starledger.session import run_concurrently, scratch_path, write_and_read
 from starledger.sources.warehouse import REPORT_COMMENT, STAR_TABLES, TRACKER, Warehouse
 
 LOAD_TABLES = (*STAR_TABLES, TRACKER)
@@ -154,9 +154,18 @@ def run_batch(
         return {t: 0 for t in LOAD_TABLES}
     wh = candidate.warehouse
     written: dict[str, int] = {}
-    for table, df in candidate.tables().items():
-        written[table] = wh.write_batch(table, df, candidate.batch_id)
-        if on_table_written is not None:
+    if on_table_written is None:
+        # Both new-member numberings, then all five tables, run concurrently;
+        # the tracker row is written only after every table is complete.
+        run_concurrently(lambda: candidate.new_customers, lambda: candidate.new_products)
+        tables = candidate.tables()
+        counts = run_concurrently(
+            *[(lambda t=t, df=df: wh.write_batch(t, df, candidate.batch_id)) for t, df in tables.items()]
+        )
+        written = dict(zip(tables, counts))
+    else:
+        for table, df in candidate.tables().items():
+            written[table] = wh.write_batch(table, df, candidate.batch_id)
             on_table_written(table, written[table])
     last_date = candidate.batch_stats[1]
     wh.commit(candidate.batch_id, dt.datetime.combine(last_date, dt.time()))

@@ -57,3 +57,23 @@ def write_and_read(df: DataFrame, label: str, observe: dict | None = None) -> tu
     else:
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), observed
+
+
+def run_concurrently(*thunks):
+    """Run independent driver-side steps (each submitting its own Spark jobs) at the same time.
+
+    Spark schedules jobs from several threads together, so small stages of
+    independent steps overlap instead of running one after another. Returns
+    the results in order; the first exception is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(thunks) <= 1:
+        return [t() for t in thunks]
+    with ThreadPoolExecutor(max_workers=len(thunks)) as pool:
+        futures = [pool.submit(t) for t in thunks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
