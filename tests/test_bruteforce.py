@@ -252,3 +252,34 @@ def test_current_headers_merge_is_idempotent(spark, odd_dir):
     rows = Counter(map(tuple, once.collect()))
     assert Counter(map(tuple, twice.collect())) == rows
     assert Counter(map(tuple, with_old_copy.collect())) == rows
+
+
+def _watermark(odd):
+    marks = [t["last_load_date"] for t in odd["load_tracker"]]
+    return max(marks) if marks else dt.datetime(1900, 1, 1)
+
+
+def test_incremental_keys(spark, odd_dir, odd):
+    w = _watermark(odd)
+    batch = [h for h in odd["order_headers"]
+             if strict(h["order_date"]) is not None and dt.datetime.combine(strict(h["order_date"]), dt.time()) > w]
+    batch_ids = {h["order_id"] for h in batch if h["order_id"] is not None}
+    batch_lines = [l for l in odd["order_lines"] if l["order_id"] in batch_ids]
+    next_batch = max(t["batch_id"] for t in odd["load_tracker"]) + 1
+
+    stored_p = {(p["category"], p["sub_category"]) for p in odd["product_keys"]}
+    unseen_p = sorted({(l["category"], l["sub_category"]) for l in batch_lines} - stored_p,
+                      key=lambda k: tuple((v is not None, v or "") for v in k))
+    top = max(p["product_id"] for p in odd["product_keys"])
+    want_new = {k: top + i for i, k in enumerate(unseen_p, start=1)}
+    products = loads.upsert_product_dim_job(spark, odd_dir).collect()
+    got_new = {(r["category"], r["sub_category"]): r["product_id"] for r in products if r["batch_id"] == next_batch}
+    assert got_new == want_new
+    assert len(products) == len(odd["product_keys"]) + len(want_new)
+
+    fact = loads.resolve_fact_keys_job(spark, odd_dir).collect()
+    per_order = Counter(l["order_id"] for l in batch_lines)
+    assert len(fact) == sum(per_order[h["order_id"]] for h in batch if h["order_id"] is not None)
+    customers = {r["customer_id"] for r in loads.upsert_customer_dim_job(spark, odd_dir).collect()}
+    product_ids = {r["product_id"] for r in products}
+    assert all(r["customer_id"] in customers and r["product_id"] in product_ids for r in fact)
