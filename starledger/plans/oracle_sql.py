@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries of this package, used as test oracles.
+"""Oracle SQL (DuckDB dialect) for the queries of this package, used by the tests.
 
 Each constant states, in plain SQL over the raw tables (registered as views
 under their names), what one query returns. The tests run the Spark job and

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against independent pure-Python versions on the odd tables."""
+"""Queries without oracle SQL, checked against independent pure-Python versions on the odd tables."""
 
 from __future__ import annotations
 

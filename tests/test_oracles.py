@@ -1,4 +1,4 @@
-"""Each query agrees with its reference SQL on the small tables and on the odd tables.
+"""Each query agrees with its oracle SQL on the small tables and on the odd tables.
 
 The odd tables hold nulls, repeated rows and repeated keys.
 """
@@ -9,7 +9,7 @@ import pytest
 
 from oracle import assert_same_rows
 from starledger.plans import feed_audits, first_load
-from starledger.plans import reference_sql as sql
+from starledger.plans import oracle_sql as sql
 
 CASES = [
     (feed_audits.parse_dates_strict_report, sql.STRICT_DATE_TEXTS_SQL),
@@ -54,21 +54,21 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_on_odd_tables(spark, odd_dir, job, reference):
-    assert_same_rows(job(spark, odd_dir), odd_dir, reference)
+@pytest.mark.parametrize("job,oracle", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_oracle_on_odd_tables(spark, odd_dir, job, oracle):
+    assert_same_rows(job(spark, odd_dir), odd_dir, oracle)
 
 
 @pytest.mark.parametrize(
-    "job,reference",
+    "job,oracle",
     [
         (first_load.fact_orders_table, sql.FACT_ORDERS_SQL),
         (first_load.monthly_revenue_report, sql.MONTHLY_REVENUE_SQL),
         (first_load.top_revenue_view, sql.TOP_REVENUE_SQL),
     ],
 )
-def test_matches_reference_on_small_tables(spark, sf_small, job, reference):
-    assert assert_same_rows(job(spark, sf_small), sf_small, reference) > 0
+def test_matches_oracle_on_small_tables(spark, sf_small, job, oracle):
+    assert assert_same_rows(job(spark, sf_small), sf_small, oracle) > 0
 
 
 def test_monthly_revenue_is_newest_first(spark, sf_small):

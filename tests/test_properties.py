@@ -1,4 +1,4 @@
-"""Properties: the strict parser against a Python reference, dense numbering, partition-count independence."""
+"""Properties: the strict parser against an independent Python parser, dense numbering, partition-count independence."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from starledger.operators.numbering import number_rows
 from starledger.plans import first_load
 
 
-def reference_strict(text):
+def python_strict(text):
     for pattern, order in ((r"(\d{1,2})-(\d{1,2})-(\d{4})", "dmy"), (r"(\d{1,2})/(\d{1,2})/(\d{4})", "dmy"),
                            (r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd")):
         m = re.fullmatch(pattern, text, flags=re.ASCII)
@@ -45,10 +45,10 @@ date_like = st.one_of(
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(date_like, min_size=1, max_size=40))
-def test_strict_parser_matches_reference(spark, texts):
+def test_strict_parser_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_date_strict("t")).collect()]
-    assert got == [reference_strict(t) for t in texts]
+    assert got == [python_strict(t) for t in texts]
 
 
 def test_numbering_is_dense_and_sorted(spark):
