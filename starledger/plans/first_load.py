@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from starledger.operators import quality, reports, staging, star
 from starledger.plans.inputs import RawInputs
-from starledger.session import run_concurrently
+from starledger.session import run_concurrently, scratch_path
+from starledger.sources.warehouse import Warehouse
 
 
 @dataclass
@@ -101,8 +102,9 @@ def fact_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_fact_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging model over the first-load fact."""
-    return FirstLoad.from_folder(spark, data_dir).stg_fact_orders
+    """Staging model over the first-load fact, stored as a table (replacing any earlier one)."""
+    models = Warehouse(spark, scratch_path(spark, "models"))
+    return models.replace_report("stg_fact_orders", FirstLoad.from_folder(spark, data_dir).stg_fact_orders)
 
 
 def top_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,5 +47,8 @@ def test_header_line_join_is_shuffled(spark, sf_small):
 
 
 def test_staging_pick_is_trimmed_before_the_shuffle(spark, sf_small):
-    text = formatted(first_load.stg_fact_orders_table(spark, sf_small))
-    assert "WindowGroupLimit" in text
+    from starledger.operators import staging
+
+    load = first_load.FirstLoad.from_folder(spark, sf_small)
+    for staged in (staging.stg_fact_orders(load.fact_orders), staging.stg_fact_orders_by_key(load.natural_fact)):
+        assert "WindowGroupLimit" in formatted(staged)
