@@ -16,7 +16,25 @@ from starledger.session import scratch_path
 from starledger.streaming import feeds
 
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The ingest join keeps every unmatched header and line in state; the
+    default provider holds state in executor memory, RocksDB keeps it on
+    local disk with a bounded memory footprint. A query keeps the provider
+    recorded in its checkpoint, so this only affects new checkpoints.
+    """
+    current = spark.conf.get(STATE_STORE_SETTING, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_PROVIDER)
+
+
 def _paths(spark: SparkSession, label: str) -> feeds.StreamPaths:
+    prefer_rocksdb_state(spark)
     return feeds.StreamPaths(scratch_path(spark, label))
 
 
