@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import parse_date_lenient, parse_date_strict
 from starledger.functions.labels import calendar_month_start, first_number
-from starledger.functions.text import normalize_blanks, normalize_name
+from starledger.functions.text import normalize_blanks, normalize_name, strip_white_space
 from starledger.operators.keys import broadcast_if_small
 from starledger.operators.star import CUSTOMER_KEY, EPOCH_WATERMARK, after_watermark, ntz_literal, typed_headers
 
@@ -218,6 +218,30 @@ def customer_name_variants(headers: DataFrame) -> DataFrame:
     )
 
 
+def product_spelling_variants(lines: DataFrame) -> DataFrame:
+    """Products whose category or sub-category arrives spelled several ways.
+
+    The exact (category, sub_category) key splits 'Apparel', 'apparel' and
+    'Apparel ' into separate product members. Lines are counted per exact
+    spelling first; spellings are then grouped by their text with surrounding
+    white space removed and letters lower-cased. One row per normalised
+    product with at least two raw spellings: how many spellings and lines.
+    """
+    per_spelling = (
+        lines.where(F.col("category").isNotNull() & F.col("sub_category").isNotNull())
+        .groupBy("category", "sub_category")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    return (
+        per_spelling.groupBy(
+            F.lower(strip_white_space("category")).alias("norm_category"),
+            F.lower(strip_white_space("sub_category")).alias("norm_sub_category"),
+        )
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_lines").cast("bigint").alias("lines"))
+        .where(F.col("spellings") >= 2)
+    )
+
+
 def tracker_state(tracker: DataFrame) -> DataFrame:
     """One row: high-water mark (1900-01-01 when empty), last and next batch id."""
     return tracker.agg(

@@ -112,6 +112,11 @@ def customer_name_variants_report(spark: SparkSession, data_dir: str) -> DataFra
     return audits.customer_name_variants(_raw(spark, data_dir).order_headers)
 
 
+def product_spelling_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products split into several members by differently spelled category text."""
+    return audits.product_spelling_variants(_raw(spark, data_dir).order_lines)
+
+
 def watermark_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return audits.watermark_history(raw.load_tracker, raw.order_headers)

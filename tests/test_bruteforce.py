@@ -283,3 +283,17 @@ def test_incremental_keys(spark, odd_dir, odd):
     customers = {r["customer_id"] for r in loads.upsert_customer_dim_job(spark, odd_dir).collect()}
     product_ids = {r["product_id"] for r in products}
     assert all(r["customer_id"] in customers and r["product_id"] in product_ids for r in fact)
+
+
+def test_product_spelling_variants(spark, odd_dir, odd):
+    groups = {}
+    for l in odd["order_lines"]:
+        if l["category"] is None or l["sub_category"] is None:
+            continue
+        key = (l["category"].strip().lower(), l["sub_category"].strip().lower())
+        spell, rows = groups.setdefault(key, (set(), [0]))
+        spell.add((l["category"], l["sub_category"]))
+        rows[0] += 1
+    want = {k: (len(s), r[0]) for k, (s, r) in groups.items() if len(s) >= 2}
+    got = {tuple(r[:2]): (r[2], r[3]) for r in feed_audits.product_spelling_variants_report(spark, odd_dir).collect()}
+    assert got == want
