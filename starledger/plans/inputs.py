@@ -38,16 +38,34 @@ def table_path(folder: str, name: str) -> str:
 
 @dataclass
 class RawInputs:
-    """Lazily read raw inputs of one warehouse folder."""
+    """Lazily read raw inputs of one warehouse folder, or of explicitly named files.
+
+    ``paths`` overrides the location of individual tables, for example
+    ``{"order_headers": ".../List_of_Orders.csv"}``; a table with neither a
+    path nor a folder reads as empty.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
+    paths: dict[str, str] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawInputs":
         return cls(spark, folder)
 
+    @classmethod
+    def from_paths(cls, spark: SparkSession, **paths: str) -> "RawInputs":
+        """Inputs from named files: ``order_headers=..., order_lines=..., sales_targets=...``."""
+        unknown = set(paths) - set(TABLE_SCHEMAS)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        return cls(spark, None, dict(paths))
+
     def table(self, name: str) -> DataFrame:
+        if self.paths and name in self.paths:
+            return read_feed(self.spark, self.paths[name], TABLE_SCHEMAS[name])
+        if self.folder is None:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
         return read_feed(self.spark, table_path(self.folder, name), TABLE_SCHEMAS[name])
 
     @cached_property

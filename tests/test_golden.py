@@ -158,3 +158,24 @@ def test_mistyped_parquet_column_fails(spark, tmp_path):
     spark.createDataFrame([("B-1", "10.00")], "order_id string, amount string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_parquet(spark, path, schemas.ORDER_LINES)
+
+
+def test_daily_run_on_named_csv_files(spark, tmp_path):
+    from starledger.plans.inputs import RawInputs
+    from starledger.plans.loads import daily_run
+
+    raw = RawInputs.from_paths(
+        spark,
+        order_headers=os.path.join(FIXTURES, "List_of_Orders.csv"),
+        order_lines=os.path.join(FIXTURES, "Order Details.csv"),
+        sales_targets=os.path.join(FIXTURES, "Sales target.csv"),
+    )
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_tables()
+    rows = {r["table_name"]: (r["rows_committed"], r["gate_passed"]) for r in daily_run(raw, wh).collect()}
+    assert rows["fact_orders"] == (7, True) and rows["load_tracker"] == (1, True)
+    assert wh.table("fact_orders").count() == 7
+    monthly = spark.read.parquet(wh.report_path("monthly_revenue_view")).count()
+    assert monthly == 4
+    again = {r["table_name"]: r["rows_committed"] for r in daily_run(raw, wh).collect()}
+    assert set(again.values()) == {0}
