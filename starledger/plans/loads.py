@@ -145,6 +145,23 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int], column: str) -> D
     )
 
 
+def write_candidate(candidate: BatchCandidate) -> dict[str, int]:
+    """Write the five star tables of a candidate into its (uncommitted) batch folders.
+
+    Both new-member numberings, then all five table writes, run concurrently;
+    callers commit only after this returns, so every table is complete first.
+    """
+    wh = candidate.warehouse
+    # Write the parsed batch once, before threads would each start writing it.
+    candidate.batch_stats
+    run_concurrently(lambda: candidate.new_customers, lambda: candidate.new_products)
+    tables = candidate.tables()
+    counts = run_concurrently(
+        *[(lambda t=t, df=df: wh.write_batch(t, df, candidate.batch_id)) for t, df in tables.items()]
+    )
+    return dict(zip(tables, counts))
+
+
 def run_batch(
     candidate: BatchCandidate,
     on_table_written: Callable[[str, int], None] | None = None,
@@ -153,17 +170,10 @@ def run_batch(
     if candidate.is_empty:
         return {t: 0 for t in LOAD_TABLES}
     wh = candidate.warehouse
-    written: dict[str, int] = {}
     if on_table_written is None:
-        # Both new-member numberings, then all five tables, run concurrently;
-        # the tracker row is written only after every table is complete.
-        run_concurrently(lambda: candidate.new_customers, lambda: candidate.new_products)
-        tables = candidate.tables()
-        counts = run_concurrently(
-            *[(lambda t=t, df=df: wh.write_batch(t, df, candidate.batch_id)) for t, df in tables.items()]
-        )
-        written = dict(zip(tables, counts))
+        written = write_candidate(candidate)
     else:
+        written = {}
         for table, df in candidate.tables().items():
             written[table] = wh.write_batch(table, df, candidate.batch_id)
             on_table_written(table, written[table])
@@ -355,9 +365,7 @@ def daily_run(raw: RawInputs, wh: Warehouse) -> DataFrame:
     committed: dict[str, int] = {t: 0 for t in LOAD_TABLES}
     gate_passed = True
     if probe["has_new"]:
-        written: dict[str, int] = {}
-        for table, df in cand.tables().items():
-            written[table] = wh.write_batch(table, df, cand.batch_id)
+        written = write_candidate(cand)
         staged = {t: wh.uncommitted(t).where(F.col("batch_id") == cand.batch_id).drop("batch_id") for t in STAR_TABLES}
         gate = quality.quality_gate(
             staged["fact_orders"],
