@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import quality, reports, staging, star
+from starledger.operators.keys import lookup
 from starledger.plans.inputs import RawInputs
 from starledger.session import run_concurrently, scratch_path
 from starledger.sources.warehouse import Warehouse
@@ -68,7 +69,13 @@ class FirstLoad:
 
     @cached_property
     def stg_fact_orders(self) -> DataFrame:
-        return staging.stg_fact_orders(self.fact_orders)
+        """The staging model: the line per order is picked on natural keys (the same line
+        an id-based pick keeps, since ids follow natural-key order), and only the picked
+        lines are given their ids."""
+        picked = staging.stg_fact_orders_by_key(self.natural_fact)
+        customers, products = run_concurrently(lambda: self.dim_customers, lambda: self.dim_products)
+        keyed = lookup(picked, customers, star.CUSTOMER_KEY, "customer_id")
+        return lookup(keyed, products, star.PRODUCT_KEY, "product_id").select(*star.FACT_COLUMNS)
 
     @cached_property
     def natural_fact(self) -> DataFrame:

@@ -83,7 +83,7 @@ def test_pick_over_natural_keys_equals_pick_over_ids(spark, odd_dir):
     from starledger.plans.first_load import FirstLoad
 
     load = FirstLoad.from_folder(spark, odd_dir)
-    by_id = load.stg_fact_orders.select("order_id", "order_date", "quantity", "amount", "profit")
+    by_id = staging.stg_fact_orders(load.fact_orders).select("order_id", "order_date", "quantity", "amount", "profit")
     by_key = staging.stg_fact_orders_by_key(load.natural_fact).select(
         "order_id", "order_date", "quantity", "amount", "profit"
     )
