@@ -78,3 +78,33 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+month_names = st.sampled_from(
+    ["Jan", "feb", "MAR", "Apr", "May", "June", "July", "August", "Sept", "september", "Dec", "Foo", "December"]
+)
+lenient_like = st.one_of(
+    st.builds(lambda m, y: f"{m}-{y:02d}", month_names, st.integers(0, 99)),
+    st.builds(lambda m, y: f"{m} {y:04d}", month_names, st.integers(1, 9999)),
+    st.builds(lambda d, m, y: f"{d} {m} {y:04d}", st.integers(0, 40), month_names, st.integers(1, 9999)),
+    st.builds(lambda a, b, y: f"{a}/{b}/{y:04d}", st.integers(0, 40), st.integers(0, 40), st.integers(1, 9999)),
+    st.builds(
+        lambda y, mo, d, h, mi, sep: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:00",
+        st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+        st.sampled_from([" ", "T"]),
+    ),
+    st.builds(lambda pad, core: pad + core + pad, st.sampled_from(["", " ", "\t"]), date_like),
+    st.sampled_from(["", "nan", "NaN", "TBD", "20160413", "13.04.2016"]),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(lenient_like, min_size=1, max_size=40))
+def test_lenient_parser_matches_python(spark, texts):
+    from python_parsers import lenient
+
+    from starledger.functions import parse_date_lenient
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_date_lenient("t")).collect()]
+    assert got == [lenient(t) for t in texts]
