@@ -43,14 +43,37 @@ class StreamPaths:
 
 
 def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
-    """A Parquet file stream over ``path``: a folder of files, or one file (its folder, filtered by name)."""
-    reader = spark.readStream.schema(schema)
+    """A file stream over ``path``: a folder of files, or one file (its folder, filtered by name).
+
+    Parquet files are read with the fixed schema. CSV files (a path ending in
+    ``.csv``, or ``*.csv`` in a folder) are read as text in the delivered
+    column order, cast by name, and stamped with the file's modification
+    time as ``landed_at`` when they carry none.
+    """
+    reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.rstrip("/").endswith(".parquet") and "://" not in path and os.path.isfile(path):
+    folder, name = path.rstrip("/"), None
+    if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    is_csv = (name or "").lower().endswith(".csv") or (
+        name is None and "://" not in folder and os.path.isdir(folder)
+        and any(f.lower().endswith(".csv") for f in os.listdir(folder))
+    )
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    elif is_csv:
+        reader = reader.option("pathGlobFilter", "*.csv")
+    if not is_csv:
+        return reader.schema(schema).parquet(folder)
+    text_fields = [f.name for f in schema.fields if f.name != "landed_at"]
+    text_schema = ", ".join(f"{n} string" for n in text_fields)
+    raw = reader.schema(text_schema).option("header", True).option("escape", '"').csv(folder)
+    typed = raw.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "landed_at"],
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )
+    return typed.select(*schema.fieldNames())
 
 
 def read_header_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:

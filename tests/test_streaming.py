@@ -73,3 +73,18 @@ def test_new_customers_stream(spark, split_feeds, tmp_path):
     assert len(keys) == len(set(keys))
     stored = {tuple(r) for r in raw.customer_keys.select("customer_name", "state", "city").collect()}
     assert not (set(keys) & stored)
+
+
+def test_ingest_streams_csv_landing_files(spark, tmp_path):
+    from starledger import schemas
+    from starledger.sources.feeds import read_csv
+
+    fixtures = os.path.join(os.path.dirname(__file__), "fixtures")
+    headers_csv = os.path.join(fixtures, "List_of_Orders.csv")
+    lines_csv = os.path.join(fixtures, "Order Details.csv")
+    pairs = feeds.ingest_pairs(spark, headers_csv, lines_csv, feeds.StreamPaths(str(tmp_path / "csv")))
+    batch = FirstLoad.from_raw(
+        read_csv(spark, headers_csv, schemas.ORDER_HEADERS), read_csv(spark, lines_csv, schemas.ORDER_LINES)
+    )
+    assert _rows(pairs) == _rows(batch.natural_fact.select(*pairs.columns))
+    assert pairs.count() == 7
