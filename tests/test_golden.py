@@ -179,3 +179,17 @@ def test_daily_run_on_named_csv_files(spark, tmp_path):
     assert monthly == 4
     again = {r["table_name"]: r["rows_committed"] for r in daily_run(raw, wh).collect()}
     assert set(again.values()) == {0}
+
+
+def test_padded_header_names_are_matched(spark, tmp_path):
+    from starledger.sources.feeds import read_parquet
+
+    path = str(tmp_path / "headers.parquet")
+    # Made-up header record with padded column names.
+    spark.createDataFrame(
+        [("B-1", "01-04-2018", "Asha", "North", "Alton", dt.datetime(2018, 4, 1, 9))],
+        "` order_id ` string, `order_date\t` string, ` customer_name` string, state string, city string, landed_at timestamp_ntz",
+    ).write.parquet(path)
+    df = read_parquet(spark, path, schemas.ORDER_HEADERS)
+    assert df.columns == [f.name for f in schemas.ORDER_HEADERS.fields]
+    assert df.first()["order_id"] == "B-1"
