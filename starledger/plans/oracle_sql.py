@@ -338,3 +338,50 @@ c AS (
 SELECT *, observed <= threshold AS passed,
        bool_and(observed <= threshold OR severity <> 'critical') OVER () AS gate_passed
 FROM c"""
+
+INGEST_ORDER_HEADERS_SQL = f"""
+SELECT order_id, order_date AS order_date_text, {strict_date('order_date')} AS parsed_date,
+       customer_name, state, city, landed_at,
+       CASE WHEN order_id IS NULL THEN 'no_order_id'
+            WHEN {strict_date('order_date')} IS NULL THEN 'bad_date' ELSE 'ok' END AS status
+FROM order_headers"""
+
+INGEST_ORDER_LINES_SQL = """
+SELECT order_id, amount, profit, quantity, category, sub_category, landed_at,
+       CASE WHEN order_id IS NULL THEN 'no_order_id'
+            WHEN amount IS NULL OR profit IS NULL OR quantity IS NULL THEN 'null_measure' ELSE 'ok' END AS status
+FROM order_lines"""
+
+PRODUCT_SPELLING_VARIANTS_SQL = f"""
+SELECT lower(regexp_replace(category, '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g')) AS norm_category,
+       lower(regexp_replace(sub_category, '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g')) AS norm_sub_category,
+       count(DISTINCT (category, sub_category)) AS spellings, count(*) AS lines
+FROM order_lines WHERE category IS NOT NULL AND sub_category IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT (category, sub_category)) >= 2"""
+
+BATCH_HEADERS_CTE = f"""{WATERMARK_CTE}, {PARSED_HEADERS_CTE},
+batch AS (SELECT * FROM parsed WHERE CAST(order_date AS TIMESTAMP) > (SELECT w FROM wm))"""
+
+UPSERT_CUSTOMER_DIM_SQL = f"""WITH {BATCH_HEADERS_CTE},
+new AS (SELECT DISTINCT customer_name, state, city FROM batch b
+        WHERE NOT EXISTS (SELECT 1 FROM customer_keys c WHERE c.customer_name IS NOT DISTINCT FROM b.customer_name
+                          AND c.state IS NOT DISTINCT FROM b.state AND c.city IS NOT DISTINCT FROM b.city))
+SELECT customer_id, customer_name, state, city, batch_id FROM customer_keys
+UNION ALL
+SELECT CAST((SELECT coalesce(max(customer_id), 0) FROM customer_keys)
+            + row_number() OVER (ORDER BY customer_name NULLS FIRST, state NULLS FIRST, city NULLS FIRST) AS BIGINT),
+       customer_name, state, city, CAST((SELECT b + 1 FROM wm) AS BIGINT)
+FROM new"""
+
+UPSERT_PRODUCT_DIM_SQL = f"""WITH {BATCH_HEADERS_CTE},
+batch_lines AS (SELECT * FROM order_lines
+                WHERE order_id IN (SELECT order_id FROM batch WHERE order_id IS NOT NULL)),
+new AS (SELECT DISTINCT category, sub_category FROM batch_lines l
+        WHERE NOT EXISTS (SELECT 1 FROM product_keys p WHERE p.category IS NOT DISTINCT FROM l.category
+                          AND p.sub_category IS NOT DISTINCT FROM l.sub_category))
+SELECT product_id, category, sub_category, batch_id FROM product_keys
+UNION ALL
+SELECT CAST((SELECT coalesce(max(product_id), 0) FROM product_keys)
+            + row_number() OVER (ORDER BY category NULLS FIRST, sub_category NULLS FIRST) AS BIGINT),
+       category, sub_category, CAST((SELECT b + 1 FROM wm) AS BIGINT)
+FROM new"""

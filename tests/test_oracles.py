@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from starledger.plans import feed_audits, first_load
+from starledger.plans import feed_audits, first_load, loads
 from starledger.plans import oracle_sql as sql
 
 CASES = [
@@ -51,6 +51,11 @@ CASES = [
     (first_load.check_foreign_keys_report, sql.CHECK_FOREIGN_KEYS_SQL),
     (first_load.staging_rejects_report, sql.STAGING_REJECTS_SQL),
     (first_load.quality_gate_report, sql.QUALITY_GATE_SQL),
+    (feed_audits.ingest_order_headers_job, sql.INGEST_ORDER_HEADERS_SQL),
+    (feed_audits.ingest_order_lines_job, sql.INGEST_ORDER_LINES_SQL),
+    (feed_audits.product_spelling_variants_report, sql.PRODUCT_SPELLING_VARIANTS_SQL),
+    (loads.upsert_customer_dim_job, sql.UPSERT_CUSTOMER_DIM_SQL),
+    (loads.upsert_product_dim_job, sql.UPSERT_PRODUCT_DIM_SQL),
 ]
 
 
