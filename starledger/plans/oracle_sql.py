@@ -385,3 +385,71 @@ SELECT CAST((SELECT coalesce(max(product_id), 0) FROM product_keys)
             + row_number() OVER (ORDER BY category NULLS FIRST, sub_category NULLS FIRST) AS BIGINT),
        category, sub_category, CAST((SELECT b + 1 FROM wm) AS BIGINT)
 FROM new"""
+
+# One incremental load over the stored state: batch, new members, keyed fact.
+LOAD_CTES = f"""{BATCH_HEADERS_CTE},
+batch_lines AS (SELECT * FROM order_lines
+                WHERE order_id IN (SELECT order_id FROM batch WHERE order_id IS NOT NULL)),
+new_customers AS (SELECT DISTINCT customer_name, state, city FROM batch b
+        WHERE NOT EXISTS (SELECT 1 FROM customer_keys c WHERE c.customer_name IS NOT DISTINCT FROM b.customer_name
+                          AND c.state IS NOT DISTINCT FROM b.state AND c.city IS NOT DISTINCT FROM b.city)),
+new_products AS (SELECT DISTINCT category, sub_category FROM batch_lines l
+        WHERE NOT EXISTS (SELECT 1 FROM product_keys p WHERE p.category IS NOT DISTINCT FROM l.category
+                          AND p.sub_category IS NOT DISTINCT FROM l.sub_category)),
+customers AS (
+  SELECT min(customer_id) AS customer_id, customer_name, state, city FROM (
+    SELECT customer_id, customer_name, state, city FROM customer_keys
+    UNION ALL
+    SELECT (SELECT coalesce(max(customer_id), 0) FROM customer_keys)
+           + row_number() OVER (ORDER BY customer_name NULLS FIRST, state NULLS FIRST, city NULLS FIRST),
+           customer_name, state, city FROM new_customers)
+  GROUP BY customer_name, state, city),
+products AS (
+  SELECT min(product_id) AS product_id, category, sub_category FROM (
+    SELECT product_id, category, sub_category FROM product_keys
+    UNION ALL
+    SELECT (SELECT coalesce(max(product_id), 0) FROM product_keys)
+           + row_number() OVER (ORDER BY category NULLS FIRST, sub_category NULLS FIRST),
+           category, sub_category FROM new_products)
+  GROUP BY category, sub_category),
+batch_fact AS (
+  SELECT b.order_id, b.order_date, CAST(c.customer_id AS BIGINT) AS customer_id,
+         CAST(p.product_id AS BIGINT) AS product_id, l.quantity, l.amount, l.profit
+  FROM batch b JOIN order_lines l ON b.order_id = l.order_id
+  JOIN customers c ON b.customer_name IS NOT DISTINCT FROM c.customer_name
+    AND b.state IS NOT DISTINCT FROM c.state AND b.city IS NOT DISTINCT FROM c.city
+  JOIN products p ON l.category IS NOT DISTINCT FROM p.category
+    AND l.sub_category IS NOT DISTINCT FROM p.sub_category),
+has_batch AS (SELECT count(*) > 0 AS yes FROM batch)"""
+
+RESOLVE_FACT_KEYS_SQL = f"WITH {LOAD_CTES} SELECT * FROM batch_fact"
+
+
+def _load_counts(column: str) -> str:
+    return f"""WITH {LOAD_CTES}
+SELECT table_name, CAST(CASE WHEN (SELECT yes FROM has_batch) THEN n ELSE 0 END AS BIGINT) AS {column} FROM (
+  SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM new_customers) AS n
+  UNION ALL SELECT 'dim_products', (SELECT count(*) FROM new_products)
+  UNION ALL SELECT 'dim_date', (SELECT count(DISTINCT order_date) FROM batch)
+  UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM batch_fact)
+  UNION ALL SELECT 'fact_sales_targets', (SELECT count(*) FROM sales_targets)
+  UNION ALL SELECT 'load_tracker', 1)"""
+
+
+ETL_BATCH_COUNTS_SQL = _load_counts("rows_written")
+RESUMED_BATCH_COUNTS_SQL = _load_counts("rows_stored")
+
+INITIAL_LOAD_COUNTS_SQL = f"""WITH {FIRST_LOAD_CTES},
+has_batch AS (SELECT count(*) > 0 AS yes FROM kept)
+SELECT table_name, CAST(CASE WHEN (SELECT yes FROM has_batch) THEN n ELSE 0 END AS BIGINT) AS rows_written FROM (
+  SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM dim_customers) AS n
+  UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products)
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
+  UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact)
+  UNION ALL SELECT 'fact_sales_targets', (SELECT count(*) FROM sales_targets)
+  UNION ALL SELECT 'load_tracker', 1)"""
+
+RERUN_COUNTS_SQL = """
+SELECT table_name, CAST(0 AS BIGINT) AS rows_written
+FROM (VALUES ('dim_customers'), ('dim_products'), ('dim_date'), ('fact_orders'), ('fact_sales_targets'),
+             ('load_tracker')) t(table_name)"""

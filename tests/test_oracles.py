@@ -56,6 +56,11 @@ CASES = [
     (feed_audits.product_spelling_variants_report, sql.PRODUCT_SPELLING_VARIANTS_SQL),
     (loads.upsert_customer_dim_job, sql.UPSERT_CUSTOMER_DIM_SQL),
     (loads.upsert_product_dim_job, sql.UPSERT_PRODUCT_DIM_SQL),
+    (loads.resolve_fact_keys_job, sql.RESOLVE_FACT_KEYS_SQL),
+    (loads.etl_batch_job, sql.ETL_BATCH_COUNTS_SQL),
+    (loads.resume_after_failure_job, sql.RESUMED_BATCH_COUNTS_SQL),
+    (loads.initial_load_job, sql.INITIAL_LOAD_COUNTS_SQL),
+    (loads.rerun_is_noop_job, sql.RERUN_COUNTS_SQL),
 ]
 
 
