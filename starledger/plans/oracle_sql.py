@@ -387,7 +387,8 @@ SELECT CAST((SELECT coalesce(max(product_id), 0) FROM product_keys)
 FROM new"""
 
 # One incremental load over the stored state: batch, new members, keyed fact.
-LOAD_CTES = f"""{BATCH_HEADERS_CTE},
+def _load_ctes(batch_cte: str) -> str:
+    return f"""{batch_cte},
 batch_lines AS (SELECT * FROM order_lines
                 WHERE order_id IN (SELECT order_id FROM batch WHERE order_id IS NOT NULL)),
 new_customers AS (SELECT DISTINCT customer_name, state, city FROM batch b
@@ -422,6 +423,13 @@ batch_fact AS (
     AND l.sub_category IS NOT DISTINCT FROM p.sub_category),
 has_batch AS (SELECT count(*) > 0 AS yes FROM batch)"""
 
+
+LOAD_CTES = _load_ctes(BATCH_HEADERS_CTE)
+REBUILD_CTES = _load_ctes(
+    f"""{WATERMARK_CTE}, {PARSED_HEADERS_CTE},
+batch AS (SELECT * FROM parsed WHERE order_date IS NOT NULL)"""
+)
+
 RESOLVE_FACT_KEYS_SQL = f"WITH {LOAD_CTES} SELECT * FROM batch_fact"
 
 
@@ -453,3 +461,52 @@ RERUN_COUNTS_SQL = """
 SELECT table_name, CAST(0 AS BIGINT) AS rows_written
 FROM (VALUES ('dim_customers'), ('dim_products'), ('dim_date'), ('fact_orders'), ('fact_sales_targets'),
              ('load_tracker')) t(table_name)"""
+
+REBUILD_WITH_STORED_KEYS_SQL = f"WITH {REBUILD_CTES} SELECT * FROM batch_fact"
+
+DAILY_RUN_SQL = f"""WITH {LOAD_CTES},
+gate AS (
+  SELECT NOT (SELECT yes FROM has_batch)
+         OR ((SELECT count(*) FROM batch_fact WHERE amount IS NULL OR profit IS NULL OR quantity IS NULL) = 0
+             AND (SELECT count(*) FROM products WHERE category IS NULL OR sub_category IS NULL) = 0) AS passed),
+counts AS (
+  SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM new_customers) AS n
+  UNION ALL SELECT 'dim_products', (SELECT count(*) FROM new_products)
+  UNION ALL SELECT 'dim_date', (SELECT count(DISTINCT order_date) FROM batch)
+  UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM batch_fact)
+  UNION ALL SELECT 'fact_sales_targets', (SELECT count(*) FROM sales_targets)
+  UNION ALL SELECT 'load_tracker', 1)
+SELECT table_name,
+       CAST(CASE WHEN (SELECT yes FROM has_batch) AND (SELECT passed FROM gate) THEN n ELSE 0 END AS BIGINT)
+         AS rows_committed,
+       (SELECT passed FROM gate) AS gate_passed
+FROM counts"""
+
+CUSTOMER_NAME_VARIANTS_SQL = f"""
+SELECT norm_name, state, city, count(DISTINCT customer_name) AS spellings, count(*) AS header_rows FROM (
+  SELECT lower(regexp_replace(nfc_normalize(customer_name), '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g'))
+           AS norm_name, customer_name, state, city
+  FROM order_headers WHERE customer_name IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL)
+GROUP BY norm_name, state, city HAVING count(DISTINCT customer_name) >= 2"""
+
+STREAM_DEDUPE_HEADERS_SQL = """
+SELECT order_id, order_date, customer_name, state, city, min(landed_at) AS landed_at
+FROM order_headers GROUP BY order_id, order_date, customer_name, state, city"""
+
+STREAM_QUALITY_COUNTERS_SQL = f"""
+SELECT (SELECT count(*) FROM order_headers) AS header_rows,
+       (SELECT count(*) FROM order_lines) AS line_rows,
+       (SELECT count(*) FROM order_headers WHERE order_id IS NULL) AS headers_no_id,
+       (SELECT count(*) FROM order_headers WHERE {strict_date('order_date')} IS NULL) AS headers_bad_date,
+       (SELECT count(*) FROM order_lines WHERE amount IS NULL OR profit IS NULL OR quantity IS NULL)
+         AS lines_null_measure,
+       (SELECT count(*) FROM order_lines WHERE amount IS NULL OR amount <= 0 OR profit IS NULL
+          OR profit < -2 * amount) AS lines_bad_business_rule"""
+
+STREAM_NEW_CUSTOMERS_SQL = f"""WITH {PARSED_HEADERS_CTE}
+SELECT customer_name, state, city, min(landed_at) AS first_landed_at, count(*) AS header_rows
+FROM parsed p
+WHERE order_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customer_keys c WHERE c.customer_name IS NOT DISTINCT FROM p.customer_name
+                  AND c.state IS NOT DISTINCT FROM p.state AND c.city IS NOT DISTINCT FROM p.city)
+GROUP BY customer_name, state, city"""

@@ -61,6 +61,9 @@ CASES = [
     (loads.resume_after_failure_job, sql.RESUMED_BATCH_COUNTS_SQL),
     (loads.initial_load_job, sql.INITIAL_LOAD_COUNTS_SQL),
     (loads.rerun_is_noop_job, sql.RERUN_COUNTS_SQL),
+    (loads.rebuild_with_stored_keys_job, sql.REBUILD_WITH_STORED_KEYS_SQL),
+    (loads.daily_run_job, sql.DAILY_RUN_SQL),
+    (feed_audits.customer_name_variants_report, sql.CUSTOMER_NAME_VARIANTS_SQL),
 ]
 
 
