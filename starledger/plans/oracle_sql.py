@@ -510,3 +510,14 @@ WHERE order_date IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM customer_keys c WHERE c.customer_name IS NOT DISTINCT FROM p.customer_name
                   AND c.state IS NOT DISTINCT FROM p.state AND c.city IS NOT DISTINCT FROM p.city)
 GROUP BY customer_name, state, city"""
+
+REFRESH_REPORTS_SQL = f"""WITH {FIRST_LOAD_CTES}, {CUSTOMER_PROFIT_CTE}
+SELECT 'monthly_revenue_view' AS table_name,
+       (SELECT count(*) FROM (SELECT DISTINCT year, month FROM dim_date)) AS row_count,
+       'Refreshed after ETL load' AS comment
+UNION ALL
+SELECT 'top_customers_view', least(10, (SELECT count(*) FROM customer_profit)), 'Refreshed after ETL load'"""
+
+BUILD_MODELS_SQL = f"""WITH {FIRST_LOAD_CTES}
+SELECT 'stg_fact_orders' AS model_name, 'table' AS kind, (SELECT count(*) FROM stg) AS row_count
+UNION ALL SELECT 'top_revenue', 'view', (SELECT count(*) FROM stg)"""

@@ -64,6 +64,8 @@ CASES = [
     (loads.rebuild_with_stored_keys_job, sql.REBUILD_WITH_STORED_KEYS_SQL),
     (loads.daily_run_job, sql.DAILY_RUN_SQL),
     (feed_audits.customer_name_variants_report, sql.CUSTOMER_NAME_VARIANTS_SQL),
+    (loads.refresh_reports_job, sql.REFRESH_REPORTS_SQL),
+    (loads.build_models_job, sql.BUILD_MODELS_SQL),
 ]
 
 
