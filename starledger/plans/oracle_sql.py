@@ -521,3 +521,107 @@ SELECT 'top_customers_view', least(10, (SELECT count(*) FROM customer_profit)),
 BUILD_MODELS_SQL = f"""WITH {FIRST_LOAD_CTES}
 SELECT 'stg_fact_orders' AS model_name, 'table' AS kind, (SELECT count(*) FROM stg) AS row_count
 UNION ALL SELECT 'top_revenue', 'view', (SELECT count(*) FROM stg)"""
+
+MONTH_ABBREVIATIONS_SQL = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+MONTH_NAMES_SQL = (
+    "['january','february','march','april','may','june','july','august','september','october','november','december']"
+)
+
+
+def _make_date(year: str, month: str, day: str) -> str:
+    return f"CAST(try_strptime(printf('%04d-%02d-%02d', {year}, {month}, {day}), '%Y-%m-%d') AS DATE)"
+
+
+def _century(two_digits: str) -> str:
+    return f"(CASE WHEN CAST({two_digits} AS INT) < 69 THEN 2000 ELSE 1900 END + CAST({two_digits} AS INT))"
+
+
+def blank_normalized(col: str) -> str:
+    """SQL for blank handling: null, '' and 'nan' are missing; the rest loses surrounding white space."""
+    return (
+        f"(CASE WHEN {col} IS NULL OR {col} IN ('', 'nan') THEN NULL "
+        f"ELSE regexp_replace({col}, '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g') END)"
+    )
+
+
+def lenient_date(col: str) -> str:
+    """SQL for the lenient order-date parser applied to ``col``."""
+    c = blank_normalized(col)
+    mon3 = f"list_position({MONTH_ABBREVIATIONS_SQL}, lower(substr({c}, 1, 3)))"
+    return f"""coalesce(
+  {strict_date(c)},
+  CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END,
+  CASE WHEN regexp_full_match({c}, '[A-Za-z]{{3}}-[0-9]{{2}}')
+       THEN {_make_date(_century(f"substr({c}, 5, 2)"), mon3, '1')} END,
+  CASE WHEN regexp_full_match({c}, '[A-Za-z]+-[0-9]{{2}}')
+       THEN {_make_date(_century(f"right({c}, 2)"), f"list_position({MONTH_NAMES_SQL}, lower(split_part({c}, '-', 1)))", '1')} END,
+  CASE WHEN regexp_full_match({c}, '[A-Za-z]{{3}} [0-9]{{4}}')
+       THEN {_make_date(f"CAST(right({c}, 4) AS INT)", mon3, '1')} END,
+  CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}')
+       THEN {_make_date(f"CAST(split_part({c}, ' ', 3) AS INT)", f"list_position({MONTH_ABBREVIATIONS_SQL}, lower(split_part({c}, ' ', 2)))", f"CAST(split_part({c}, ' ', 1) AS INT)")} END,
+  CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\\.[0-9]{{1,9}})?)?')
+       THEN CAST(try_strptime(left({c}, 10), '%Y-%m-%d') AS DATE) END)"""
+
+
+def calendar_label(col: str) -> str:
+    """SQL for the first day of the month a target label names, or null."""
+    t = f"regexp_replace({col}, '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g')"
+    return f"""coalesce(
+  CASE WHEN regexp_full_match({t}, '[A-Za-z]{{3}}-[0-9]{{2}}')
+       THEN {_make_date(_century(f"substr({t}, 5, 2)"), f"list_position({MONTH_ABBREVIATIONS_SQL}, lower(substr({t}, 1, 3)))", '1')} END,
+  CASE WHEN regexp_full_match({t}, '[A-Za-z]+-[0-9]{{2}}')
+       THEN {_make_date(_century(f"right({t}, 2)"), f"list_position({MONTH_NAMES_SQL}, lower(split_part({t}, '-', 1)))", '1')} END,
+  CASE WHEN regexp_full_match({t}, '[A-Za-z]{{3}} [0-9]{{4}}')
+       THEN {_make_date(f"CAST(right({t}, 4) AS INT)", f"list_position({MONTH_ABBREVIATIONS_SQL}, lower(substr({t}, 1, 3)))", '1')} END,
+  CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}')
+       THEN {_make_date(f"CAST(left({t}, 4) AS INT)", f"CAST(right({t}, 2) AS INT)", '1')} END,
+  CASE WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{4}}')
+       THEN {_make_date(f"CAST(right({t}, 4) AS INT)", f"CAST(left({t}, 2) AS INT)", '1')} END)"""
+
+
+FIRST_NUMBER_SQL = "TRY_CAST(nullif(regexp_extract(month_label, '([0-9]+)', 1), '') AS INT)"
+
+LENIENT_DATE_TEXTS_SQL = f"""
+SELECT DISTINCT order_date AS order_date_text, {lenient_date('order_date')} AS order_date
+FROM order_headers WHERE order_date IS NOT NULL"""
+
+UNPARSED_DATES_SQL = f"""
+SELECT order_date AS order_date_text, count(*) AS row_count, {lenient_date('order_date')} AS lenient_date
+FROM order_headers WHERE {strict_date('order_date')} IS NULL GROUP BY order_date"""
+
+LENIENT_FILL_CTES = f"""lenient AS (SELECT *, {lenient_date('order_date')} AS parsed FROM order_headers),
+fill AS (SELECT coalesce((SELECT parsed FROM lenient WHERE parsed IS NOT NULL GROUP BY parsed
+                          ORDER BY count(*) DESC, parsed ASC LIMIT 1), DATE '2018-01-01') AS d)"""
+
+IMPUTE_MODE_DATE_SQL = f"""WITH {LENIENT_FILL_CTES}
+SELECT order_id, order_date AS order_date_text, coalesce(parsed, (SELECT d FROM fill)) AS order_date,
+       parsed IS NULL AS imputed
+FROM lenient"""
+
+BUILD_STAR_COUNTS_SQL = f"""WITH {LENIENT_FILL_CTES},
+has_rows AS (SELECT count(*) > 0 AS yes FROM order_headers),
+pairs AS (SELECT h.n * l.n AS n FROM
+  (SELECT order_id, count(*) AS n FROM order_headers WHERE order_id IS NOT NULL GROUP BY order_id) h
+  JOIN (SELECT order_id, count(*) AS n FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id) l
+  USING (order_id))
+SELECT table_name, CAST(CASE WHEN (SELECT yes FROM has_rows) THEN n ELSE 0 END AS BIGINT) AS row_count FROM (
+  SELECT 'dim_customers' AS table_name,
+         (SELECT count(*) FROM (SELECT DISTINCT customer_name, state, city FROM order_headers)) AS n
+  UNION ALL SELECT 'dim_products', (SELECT count(*) FROM (SELECT DISTINCT category, sub_category FROM order_lines))
+  UNION ALL SELECT 'dim_date', (SELECT count(DISTINCT coalesce(parsed, (SELECT d FROM fill))) FROM lenient)
+  UNION ALL SELECT 'fact_orders', (SELECT coalesce(sum(n), 0) FROM pairs)
+  UNION ALL SELECT 'fact_sales_targets', (SELECT count(*) FROM sales_targets))"""
+
+TARGET_LABEL_PARSE_SQL = f"""
+SELECT month_label, {FIRST_NUMBER_SQL} AS first_number,
+       CAST(year({calendar_label('month_label')}) AS INT) AS cal_year,
+       CAST(month({calendar_label('month_label')}) AS INT) AS cal_month, count(*) AS row_count
+FROM sales_targets GROUP BY month_label"""
+
+FACT_SALES_TARGETS_CALENDAR_SQL = f"""WITH {PARSED_HEADERS_CTE},
+y AS (SELECT year(order_date) AS yr, count(*) AS n FROM parsed WHERE order_date IS NOT NULL GROUP BY 1),
+modal AS (SELECT CAST(yr AS INT) AS yr FROM y ORDER BY n DESC, yr ASC LIMIT 1),
+t AS (SELECT *, {calendar_label('month_label')} AS cal, {FIRST_NUMBER_SQL} AS fn FROM sales_targets)
+SELECT CAST(CASE WHEN cal IS NOT NULL THEN year(cal) WHEN fn IS NOT NULL THEN (SELECT yr FROM modal) END AS INT) AS year,
+       CAST(coalesce(month(cal), fn) AS INT) AS month, category, target
+FROM t"""

@@ -66,6 +66,12 @@ CASES = [
     (feed_audits.customer_name_variants_report, sql.CUSTOMER_NAME_VARIANTS_SQL),
     (loads.refresh_reports_job, sql.REFRESH_REPORTS_SQL),
     (loads.build_models_job, sql.BUILD_MODELS_SQL),
+    (feed_audits.parse_dates_lenient_report, sql.LENIENT_DATE_TEXTS_SQL),
+    (feed_audits.unparsed_dates, sql.UNPARSED_DATES_SQL),
+    (feed_audits.impute_mode_date_report, sql.IMPUTE_MODE_DATE_SQL),
+    (loads.build_star_job, sql.BUILD_STAR_COUNTS_SQL),
+    (feed_audits.target_labels_report, sql.TARGET_LABEL_PARSE_SQL),
+    (feed_audits.sales_targets_calendar_table, sql.FACT_SALES_TARGETS_CALENDAR_SQL),
 ]
 
 
