@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.operators import quality, reports, staging, star
 from starledger.operators.keys import lookup
