@@ -155,7 +155,7 @@ def target_vs_actual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawInputs.from_folder(spark, data_dir)
     load = FirstLoad.from_raw(raw.order_headers, raw.order_lines)
     targets = star.fact_sales_targets_calendar(raw.sales_targets, star.modal_order_year(raw.order_headers))
-    return reports.target_vs_actual(load.fact_orders, load.dim_products, targets)
+    return reports.target_vs_actual_by_key(load.natural_fact, targets)
 
 
 def null_measures_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,3 +204,42 @@ def test_product_spelling_variants(spark, odd_dir, odd):
     want = {k: (len(s), r[0]) for k, (s, r) in groups.items() if len(s) >= 2}
     got = {tuple(r[:2]): (r[2], r[3]) for r in feed_audits.product_spelling_variants_report(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_target_vs_actual(spark, odd_dir, odd):
+    from decimal import Decimal
+
+    kept = [h for h in odd["order_headers"] if strict(h["order_date"]) is not None and h["order_id"] is not None]
+    lines_by_order = {}
+    for l in odd["order_lines"]:
+        lines_by_order.setdefault(l["order_id"], []).append(l)
+    actual = {}
+    for h in kept:
+        d = strict(h["order_date"])
+        for l in lines_by_order.get(h["order_id"], []):
+            if l["category"] is None:
+                continue
+            key = (d.year, d.month, l["category"].strip().lower())
+            rev, n = actual.get(key, (Decimal(0), 0))
+            actual[key] = (rev + (l["amount"] or 0), n + 1)
+    years = Counter(strict(h["order_date"]).year for h in odd["order_headers"] if strict(h["order_date"]) is not None)
+    modal = min(years, key=lambda y: (-years[y], y))
+    goals = {}
+    for t in odd["sales_targets"]:
+        cal = calendar_label(t["month_label"])
+        month = cal[1] if cal else first_number(t["month_label"])
+        year = cal[0] if cal else (modal if month is not None else None)
+        if year is None or month is None or not 1 <= month <= 12 or t["category"] is None:
+            continue
+        key = (year, month, t["category"].strip().lower())
+        goals.setdefault(key, set())
+        if t["target"] is not None:
+            goals[key].add(t["target"])
+    got = {tuple(r[:3]): r for r in first_load.target_vs_actual_report(spark, odd_dir).collect()}
+    assert set(got) == set(actual) | set(goals)
+    for key, r in got.items():
+        rev, n = actual.get(key, (Decimal(0), 0))
+        assert r["actual_revenue"] == rev and r["lines"] == n
+        targets = goals.get(key, set())
+        assert r["target"] == (max(targets) if targets else None)
+        assert r["target_versions"] == len(targets)
