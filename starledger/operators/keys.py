@@ -16,7 +16,9 @@ from starledger.operators.numbering import known_row_count, number_rows, remembe
 
 # Dimensions with at most this many rows are broadcast to lookups; larger
 # ones are joined by shuffle, with adaptive execution splitting hot keys.
+# A session can set its own bound with this configuration key.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS_SETTING = "starledger.broadcast.maxRows"
 
 
 def natural_order(keys: Sequence[str]) -> list[Column]:
@@ -63,13 +65,15 @@ def one_id_per_key(dim: DataFrame, keys: Sequence[str], id_col: str) -> DataFram
     return dim.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col, *keys)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count against ``max_rows``.
 
     A count known from building ``df`` is used when present; otherwise the
     rows are counted (at most ``max_rows + 1`` are read). Above the bound the
     plain DataFrame is returned and the join shuffles instead.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
     n = known_row_count(df)
     if n is None:
         n = df.limit(max_rows + 1).count()

@@ -52,3 +52,18 @@ def test_staging_pick_is_trimmed_before_the_shuffle(spark, sf_small):
     load = first_load.FirstLoad.from_folder(spark, sf_small)
     for staged in (staging.stg_fact_orders(load.fact_orders), staging.stg_fact_orders_by_key(load.natural_fact)):
         assert "WindowGroupLimit" in formatted(staged)
+
+
+def test_dimension_broadcast_bound_is_configurable(spark, sf_small):
+    from starledger.operators.keys import BROADCAST_MAX_ROWS_SETTING
+
+    def hinted(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    try:
+        spark.conf.set(BROADCAST_MAX_ROWS_SETTING, "0")
+        without_hint = first_load.fact_orders_table(spark, sf_small)
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_SETTING)
+    assert hinted(first_load.fact_orders_table(spark, sf_small))
+    assert not hinted(without_hint)
