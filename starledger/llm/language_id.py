@@ -143,7 +143,8 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model | None
             )
 
     sample = usable.filter(drawn).select("doc_id", "lang", "text")
-    rows = sample.mapInArrow(features, "doc_id long, lang string, used array<int>, counts array<int>").toPandas()
+    schema = "doc_id long, lang string, used array<int>, counts array<int>"
+    rows = sample.mapInArrow(features, schema).toArrow().to_pandas()
     if rows.empty:
         return None
     rows = rows.sort_values("doc_id", kind="stable")

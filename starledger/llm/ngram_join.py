@@ -2,10 +2,11 @@
 
 Two texts are linked if their sets of five-word shingles have a Jaccard
 similarity of 0.8 or more. All n-grams have one global order, the rare ones
-first. Two linked texts must share one of the first fifth of their n-grams in
-that order, so only those are compared to find pairs. The order is cut into
-vertical fragments: the overlap of a pair is counted fragment by fragment and
-summed, so a very long text is never compared in one piece.
+first, and is cut into vertical fragments. Linked texts have more than a
+twenty-fifth of their n-grams in common within the first quarter of both, so
+that fragment alone tells which texts can have a partner. For pairs of those,
+the overlap is counted fragment by fragment and summed, so a very long text is
+never compared in one piece.
 
 Equal sets are one node from the start. A group of texts with a common n-gram
 isn't expanded into all its pairs: neighbours in two orders are compared first,
@@ -43,7 +44,7 @@ FRAGMENTS = 8
 #: Texts read together; n-grams that several of them share count as common.
 TOGETHER = 2000
 #: Most n-grams that are moved to the end of the order. It only affects speed.
-COMMON = 500_000
+COMMON = 200_000
 #: Bits of the filter that spares texts without candidates; a full filter spares none.
 FILTER_BITS = 22
 
@@ -66,8 +67,8 @@ def set_id(grams: np.ndarray) -> int:
 
 
 def leading(grams: np.ndarray, common: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The first n-grams in the global order, one of which any similar set must share."""
-    first = len(grams) - (SIMILAR * len(grams) + 99) // 100 + 1
+    """The first quarter of a set's n-grams in the global order."""
+    first = len(grams) // 4 + 1
     if len(common):
         at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
         weights = np.where(common[at] == grams, weight[at], 0)
@@ -87,6 +88,12 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, [shingles(text.as_py()) for text in part.column(part.num_columns - 1)]
 
 
+def _picked(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, mask: int) -> Iterator[pa.RecordBatch]:
+    """Only the texts whose row number passes the filter."""
+    for batch in batches:
+        yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy() & mask, wanted)))
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """``row, doc_id, n_shingles, node`` per text; n-grams that texts read together share are listed on one of them."""
 
@@ -115,10 +122,10 @@ def _sets(docs: DataFrame) -> DataFrame:
 def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most common n-grams, sorted, and their counts: at most ``COMMON`` rows."""
     counts = sets.select(F.explode("shared").alias("s")).groupBy("s.gram").agg(F.sum("s.n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "gram").limit(COMMON).toPandas()
-    grams = top["gram"].to_numpy(np.int64).view(np.uint64)
+    top = counts.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
+    grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    return grams[order], top["n"].to_numpy(np.int64)[order]
+    return grams[order], top["n"].to_numpy()[order]
 
 
 def _candidates(docs: DataFrame, common: Broadcast) -> DataFrame:
@@ -146,35 +153,39 @@ def _candidates(docs: DataFrame, common: Broadcast) -> DataFrame:
         .select("gram", "node", "size")
         .distinct()
     )
-    return write_and_read(shared, "shared-ngrams")[0]
-
-
-def _fragments(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``node, fragment, grams`` of every set that has candidates."""
-    bits = candidates.select(F.col("node").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("bit")).distinct()
+    stored, _ = write_and_read(shared, "shared-ngrams")
+    # Of two linked sets, either has at most a fifth of its n-grams for itself. Where the first of
+    # the two quarters ends, over 1/4 - 1/5 of that set is common, and over 1/25 of the other one.
+    enough = stored.groupBy("node").agg(F.count("*").alias("n"), F.first("size").alias("size")).filter("n * 25 > size")
+    return write_and_read(stored.join(enough.select("node"), "node", "left_semi"), "candidates")[0]
+
+
+def _fragments(docs: DataFrame, sets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``node, fragment, grams`` of every set that has candidates, read from one of its texts."""
+    texts = sets.join(candidates.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
+    mask = (1 << FILTER_BITS) - 1
+    bits = texts.select(F.col("row").bitwiseAND(mask).cast("int").alias("bit")).distinct()
     wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[bits.toPandas()["bit"].to_numpy(np.int64)] = True
+    wanted[bits.toArrow()["bit"].to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shared.value)
         borders = (np.arange(1, FRAGMENTS) * (2**64 // FRAGMENTS)).astype(np.uint64)
-        for _, sets in _slices(batches):
+        for _, sets in _slices(_picked(batches, np.flatnonzero(wanted), mask)):
             nodes, fragments, grams = [], [], []
-            distinct = {set_id(s): s for s in sets if len(s)}
-            for node, own in distinct.items():
-                if wanted[node & ((1 << FILTER_BITS) - 1)]:
-                    for fragment, part in enumerate(np.split(own, np.searchsorted(own, borders))):
-                        if len(part):
-                            nodes.append(node)
-                            fragments.append(fragment)
-                            grams.append(part.view(np.int64))
+            for node, own in {set_id(s): s for s in sets if len(s)}.items():
+                for fragment, part in enumerate(np.split(own, np.searchsorted(own, borders))):
+                    if len(part):
+                        nodes.append(node)
+                        fragments.append(fragment)
+                        grams.append(part.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
                 ["node", "fragment", "grams"],
             )
 
-    rows = docs.select("text").mapInArrow(cut, "node long, fragment int, grams array<long>")
+    rows = docs.select(_row().alias("row"), "text").mapInArrow(cut, "node long, fragment int, grams array<long>")
     return write_and_read(rows.groupBy("node", "fragment").agg(F.first("grams").alias("grams")), "fragments")[0]
 
 
@@ -250,7 +261,7 @@ def _components(docs: DataFrame) -> DataFrame:
     sets = _sets(docs)
     common = docs.sparkSession.sparkContext.broadcast(_common(sets))
     candidates = _candidates(docs, common)
-    fragments = _fragments(docs, candidates)
+    fragments = _fragments(docs, sets, candidates)
     links = _links(_neighbours(candidates), fragments)
     components = connected(links)
     more = _links(_across(candidates, components), fragments)

@@ -11,6 +11,8 @@ windows hashed and compared.
 Occurrences that meet inside one task already know that they repeat. Just the
 first of them goes to the hash's meeting point; the others are spread evenly.
 A passage that half of all texts contain is therefore no burden to any task.
+Of equal texts only one is compared with the others, since every passage of a
+text that has a copy occurs twice.
 
 Defined results: a null or empty text has no words. A text shorter than
 ``length`` words loses nothing. All occurrences are removed, the first one too,
@@ -40,7 +42,8 @@ LEAST_ANCHOR = 8
 #: Texts whose windows are compared inside a task before any are sent on.
 TOGETHER = 2000
 
-OCCURRENCES = "meet long, known boolean, row long, position int"
+#: Where windows meet, and the text and word at which each starts; the complement of the word if the window is known to repeat.
+OCCURRENCES = "meet long, text_key long, start int"
 
 
 def cover(length: int) -> tuple[int, tuple[int, ...], int]:
@@ -75,43 +78,41 @@ def windows_around(anchors: np.ndarray, n_words: int, length: int) -> np.ndarray
 
 
 def _occurrences(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Occurrences of hashed windows, given as (row, starts, hashes) per text."""
-    rows = np.repeat(np.array([row for row, _, _ in found], np.int64), [len(s) for _, s, _ in found])
+    """Occurrences of hashed windows, given as (text key, starts, hashes) per text."""
+    keys = np.repeat(np.array([key for key, _, _ in found], np.int64), [len(s) for _, s, _ in found])
     starts = np.concatenate([np.zeros(0, np.int64), *(s for _, s, _ in found)])
     hashes = np.concatenate([np.zeros(0, np.uint64), *(h for _, _, h in found)])
     _, first, group, sizes = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     later = np.ones(len(hashes), bool)
     later[first] = False
-    apart = mix(rows.view(np.uint64) + mix(starts.astype(np.uint64)))
+    apart = mix(keys.view(np.uint64) + mix(np.arange(len(keys), dtype=np.uint64)))
     meet = np.where(later, apart, hashes).view(np.int64)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(meet), pa.array(sizes[group] > 1), pa.array(rows), pa.array(starts.astype(np.int32))],
-        ["meet", "known", "row", "position"],
-    )
+    starts = np.where(sizes[group] > 1, ~starts, starts).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(meet), pa.array(keys), pa.array(starts)], ["meet", "text_key", "start"])
 
 
 def _repeated(occurrences: DataFrame) -> DataFrame:
-    """``row, positions``: where each text has windows that occur elsewhere too."""
+    """``text_key, starts``: where each text has windows that occur elsewhere too."""
     met = F.count("*").over(Window.partitionBy("meet"))
-    repeated = occurrences.withColumn("met", met).filter("known or met > 1")
-    return repeated.groupBy("row").agg(F.collect_list("position").alias("positions"))
+    repeated = occurrences.withColumn("met", met).filter("start < 0 or met > 1")
+    start = F.when(F.col("start") < 0, F.bitwise_not("start")).otherwise(F.col("start"))
+    return repeated.groupBy("text_key").agg(F.collect_set(start).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text``: every text without the passages that occur elsewhere."""
     _, _, anchor = cover(length)
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _hasher()
         for batch in batches:
             for at in range(0, batch.num_rows, TOGETHER):
                 part, found = batch.slice(at, TOGETHER), []
-                for row, text in zip(part.column(0).to_pylist(), part.column(1)):
+                for key, text in zip(part.column(0).to_pylist(), part.column(1)):
                     words = split_words(text.as_py())
                     starts = anchor_starts(len(words), length)
                     if len(starts):
-                        found.append((row, starts, hasher.windows(hasher.totals(words), anchor, starts)))
+                        found.append((key, starts, hasher.windows(hasher.totals(words), anchor, starts)))
                 yield _occurrences(found)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,22 +120,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, TOGETHER):
                 part, found = batch.slice(at, TOGETHER), []
-                for row, text, near in zip(part.column(0).to_pylist(), part.column(1), part.column(2)):
+                for key, text, near in zip(part.column(0).to_pylist(), part.column(1), part.column(2)):
                     words = split_words(text.as_py())
                     starts = windows_around(near.values.to_numpy(), len(words), length)
                     if len(starts):
-                        found.append((row, starts, hasher.windows(hasher.totals(words), length, starts)))
+                        found.append((key, starts, hasher.windows(hasher.totals(words), length, starts)))
                 yield _occurrences(found)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, repeated in zip(batch.column(1), batch.column(2)):
+            for text, copied, repeated in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3)):
                 words = split_words(text.as_py())
                 counts.append(len(words))
-                if repeated.is_valid:
+                if copied and len(words) >= length:
+                    words = []
+                elif repeated.is_valid:
                     starts = repeated.values.to_numpy()
-                    edges = np.bincount(starts, minlength=len(words) + 1)[: len(words) + 1]
+                    edges = np.bincount(starts, minlength=len(words) + 1)
                     edges = edges - np.bincount(starts + length, minlength=len(words) + 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 removed.append(counts[-1] - len(words))
@@ -144,9 +147,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_text"],
             )
 
-    near = _repeated(texts.select("row", "text").mapInArrow(anchors, OCCURRENCES))
-    # Both joins read one shuffle of the texts.
-    around = texts.join(near, "row").select("row", "text", "positions")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
+    copies = texts.groupBy("text_key").agg(F.min("doc_id").alias("chosen"), (F.count("*") > 1).alias("copied"))
+    near = _repeated(texts.select("text_key", "text").mapInArrow(anchors, OCCURRENCES)).join(copies, "text_key")
+    # Both joins with the texts need the same columns, so that they read one shuffle.
+    around = texts.join(near, "text_key").filter("doc_id <=> chosen").select("text_key", "text", "starts")
     repeated = _repeated(around.mapInArrow(passages, OCCURRENCES))
-    judged = texts.join(repeated, "row", "left").select("doc_id", "text", "positions")
-    return judged.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    judged = texts.join(copies.join(repeated, "text_key", "left"), "text_key")
+    return judged.select("doc_id", "text", "copied", "starts").mapInArrow(
+        cut, "doc_id long, n_words long, n_removed long, kept_text string"
+    )
