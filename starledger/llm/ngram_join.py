@@ -2,17 +2,17 @@
 
 Two texts are linked if their sets of five-word shingles have a Jaccard
 similarity of 0.8 or more. All n-grams have one global order, the rare ones
-first, and is cut into vertical fragments. Linked texts have more than a
-twenty-fifth of their n-grams in common within the first quarter of both, so
-that fragment alone tells which texts can have a partner. For pairs of those,
-the overlap is counted fragment by fragment and summed, so a very long text is
-never compared in one piece.
+first, and is cut into vertical fragments. Linked texts have more than a tenth
+of their n-grams in common within the first third of both, so that fragment
+alone tells which texts can have a partner. For pairs of those, the overlap is
+counted fragment by fragment and summed, so a very long text is never compared
+in one piece.
 
 Equal sets are one node from the start. A group of texts with a common n-gram
-isn't expanded into all its pairs: neighbours in two orders are compared first,
-which joins up nearly all copies. Then only pairs of nodes that are still in
-different components are compared, all of them, so no link between components
-is lost.
+isn't expanded into all its pairs: each text is compared with the group's most
+typical member and with a neighbour by size first, which joins up nearly all
+copies. Then only pairs of nodes that are still in different components are
+compared, all of them, so no link between components is lost.
 
 Defined results: a text with fewer than five words has its whole word sequence
 as its only shingle. A null, empty or blank text has none and is linked with
@@ -66,15 +66,17 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).view(np.int64))
 
 
-def leading(grams: np.ndarray, common: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The first quarter of a set's n-grams in the global order."""
-    first = len(grams) // 4 + 1
+def leading(grams: np.ndarray, common: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first third of a set's n-grams in the global order, and the weight of each there."""
+    first = len(grams) // 3 + 1
+    weights = np.zeros(len(grams), np.int64)
     if len(common):
         at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
         weights = np.where(common[at] == grams, weight[at], 0)
         if weights.any():
-            grams = grams[np.lexsort((grams, weights))]
-    return grams[:first]
+            order = np.lexsort((grams, weights))
+            grams, weights = grams[order], weights[order]
+    return grams[:first], weights[:first]
 
 
 def _row() -> Column:
@@ -128,36 +130,49 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], top["n"].to_numpy()[order]
 
 
-def _candidates(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """``gram, node, size``: leading n-grams that different sets share."""
+def _candidates(docs: DataFrame, sets: DataFrame, common: Broadcast) -> DataFrame:
+    """``gram, node, size, typical, alone, last``: leading n-grams that different sets share.
+
+    ``typical`` is the shared part of the set. ``last`` is its last shared
+    n-gram in the global order, and ``alone`` counts the unshared ones before it.
+    """
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _slices(batches):
-            distinct = {set_id(s): s for s in sets if len(s)}
+        for _, part in _slices(batches):
+            distinct = {set_id(s): s for s in part if len(s)}
             firsts = [leading(s, *common.value) for s in distinct.values()]
-            per_set = [len(f) for f in firsts]
+            per_set = [len(grams) for grams, _ in firsts]
+            places = [(weights << 24) + np.arange(len(weights)) for _, weights in firsts]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64)),
+                    pa.array(np.concatenate([np.zeros(0, np.uint64), *(grams for grams, _ in firsts)]).view(np.int64)),
                     pa.array(np.repeat(np.array(list(distinct), np.int64), per_set)),
-                    pa.array(np.repeat(np.array([len(s) for s in distinct.values()], np.int32), per_set)),
+                    pa.array(np.concatenate([np.zeros(0, np.int64), *places])),
                 ],
-                ["gram", "node", "size"],
+                ["gram", "node", "place"],
             )
 
-    rows = docs.select("text").mapInArrow(lead, "gram long, node long, size int")
+    rows = docs.select("text").mapInArrow(lead, "gram long, node long, place long")
     group = Window.partitionBy("gram")
     shared = (
         rows.withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group)})
         .filter("low != high")
-        .select("gram", "node", "size")
+        .select("gram", "node", "place")
         .distinct()
     )
     stored, _ = write_and_read(shared, "shared-ngrams")
-    # Of two linked sets, either has at most a fifth of its n-grams for itself. Where the first of
-    # the two quarters ends, over 1/4 - 1/5 of that set is common, and over 1/25 of the other one.
-    enough = stored.groupBy("node").agg(F.count("*").alias("n"), F.first("size").alias("size")).filter("n * 25 > size")
-    return write_and_read(stored.join(enough.select("node"), "node", "left_semi"), "candidates")[0]
+    # Unsigned order of the n-gram, as in the arrays.
+    last = F.struct(F.shiftright("place", 24).alias("weight"), F.col("gram").bitwiseXOR(F.lit(-(2**63))).alias("gram"))
+    nodes = stored.groupBy("node").agg(
+        F.count("*").alias("n"), F.max("place").bitwiseAND((1 << 24) - 1).alias("rank"), F.max(last).alias("last")
+    )
+    sizes = sets.select("node", F.col("n_shingles").alias("size")).distinct()
+    # Of two linked sets, either has at most a fifth of its n-grams for itself. Where the first of the
+    # two thirds ends, over 1/3 - 1/5 of that set is common, and so is over 1/10 of the other one.
+    nodes = nodes.join(sizes, "node").filter("n * 10 > size").select(
+        "node", "size", (F.col("n") / F.col("size")).alias("typical"), (F.col("rank") + 1 - F.col("n")).alias("alone"), "last"
+    )
+    return write_and_read(stored.select("gram", "node").join(nodes, "node"), "candidates")[0]
 
 
 def _fragments(docs: DataFrame, sets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -213,25 +228,34 @@ def _pair(a: str, b: str, size_a: str, size_b: str) -> list[Column]:
 
 
 def _neighbours(candidates: DataFrame) -> DataFrame:
-    """Pairs of nodes that are neighbours in a group, by size and in an order that differs between groups."""
-    by_size = Window.partitionBy("gram").orderBy("size", "node")
-    by_chance = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "node"))
-    before = F.array(
-        *[F.struct(F.lag("node").over(w).alias("node"), F.lag("size").over(w).alias("size")) for w in (by_size, by_chance)]
+    """For each node, the most typical member and the neighbour by size that it meets most often in its groups."""
+    group = Window.partitionBy("gram")
+    by_size = group.orderBy("size", "node")
+    others = F.array(
+        F.struct(F.lit(0).alias("kind"), F.lag(F.struct("node", "size")).over(by_size).alias("of")),
+        F.struct(F.lit(1).alias("kind"), F.max(F.struct("typical", "node", "size")).over(group).dropFields("typical").alias("of")),
     )
-    near = candidates.withColumn("before", before).withColumn("other", F.explode("before")).filter("other.node is not null")
-    return near.filter(_fit(F.col("size"), F.col("other.size"))).select(*_pair("node", "other.node", "size", "other.size")).distinct()
+    near = candidates.withColumn("others", others).select("node", "size", F.explode("others").alias("other"))
+    near = near.filter("other.of.node != node").filter(_fit(F.col("size"), F.col("other.of.size")))
+    met = near.groupBy("node", "size", "other").count().groupBy("node", "size", "other.kind")
+    best = met.agg(F.max(F.struct("count", "other.of")).alias("best"))
+    return best.select(*_pair("node", "best.of.node", "size", "best.of.size")).distinct()
 
 
 def _across(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs with a common n-gram whose nodes are in different components."""
+    """All pairs with a common n-gram whose nodes are in different components and can be similar."""
     placed = candidates.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     counts = placed.groupBy("gram", "root").count()
     # Every such pair has a node outside the largest component of the group.
     largest = counts.groupBy("gram").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
+    info = ("node", "size", "root", "alone", "last")
     mixed = placed.join(largest.filter("n > 1"), "gram")
-    minor = mixed.filter("root != main").select("gram", *[F.col(c).alias(f"{c}_2") for c in ("node", "size", "root")])
-    pairs = mixed.join(minor, "gram").filter("root != root_2").filter(_fit(F.col("size"), F.col("size_2")))
+    minor = mixed.filter("root != main").select("gram", *[F.col(c).alias(f"{c}_2") for c in info])
+    # What the set whose shared n-grams end first has alone up to there, the other set can't have.
+    first = F.col("last") <= F.col("last_2")
+    own = F.when(first, F.col("size")).otherwise(F.col("size_2")) - F.when(first, F.col("alone")).otherwise(F.col("alone_2"))
+    possible = own * (100 + SIMILAR) >= (F.col("size") + F.col("size_2")) * SIMILAR
+    pairs = mixed.join(minor, "gram").filter("root != root_2").filter(_fit(F.col("size"), F.col("size_2")) & possible)
     return pairs.select(*_pair("node", "node_2", "size", "size_2")).distinct()
 
 
@@ -260,7 +284,7 @@ def _components(docs: DataFrame) -> DataFrame:
     """``row, doc_id, n_shingles, first``: the member with the smallest id of each text's component."""
     sets = _sets(docs)
     common = docs.sparkSession.sparkContext.broadcast(_common(sets))
-    candidates = _candidates(docs, common)
+    candidates = _candidates(docs, sets, common)
     fragments = _fragments(docs, sets, candidates)
     links = _links(_neighbours(candidates), fragments)
     components = connected(links)

@@ -151,7 +151,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = texts.groupBy("text_key").agg(F.min("doc_id").alias("chosen"), (F.count("*") > 1).alias("copied"))
     near = _repeated(texts.select("text_key", "text").mapInArrow(anchors, OCCURRENCES)).join(copies, "text_key")
     # Both joins with the texts need the same columns, so that they read one shuffle.
-    around = texts.join(near, "text_key").filter("doc_id <=> chosen").select("text_key", "text", "starts")
+    chosen = F.coalesce(F.col("doc_id") <= F.col("chosen"), F.lit(True))
+    around = texts.join(near, "text_key").filter(chosen).select("text_key", "text", "starts")
     repeated = _repeated(around.mapInArrow(passages, OCCURRENCES))
     judged = texts.join(copies.join(repeated, "text_key", "left"), "text_key")
     return judged.select("doc_id", "text", "copied", "starts").mapInArrow(
