@@ -39,11 +39,9 @@ def unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(df: DataFrame, quarantine: str) -> DataFrame:
-    """Write rows whose status is not ok to ``quarantine`` and return every row read back."""
-    df.write.mode("overwrite").partitionBy("status").parquet(quarantine + "/all")
-    stored = df.sparkSession.read.parquet(quarantine + "/all")
-    stored.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine + "/rejected")
-    return stored.select(*df.columns)
+    """Write rows whose status is not ok to ``quarantine``; return every row."""
+    df.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine)
+    return df
 
 
 def ingest_order_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:

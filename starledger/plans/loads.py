@@ -280,8 +280,9 @@ def rebuild_with_stored_keys_job(spark: SparkSession, data_dir: str) -> DataFram
     """Rebuild the whole fact from all raw history, keeping every stored surrogate id.
 
     Kept headers are all whose date parses strictly, at any date. Unseen
-    members are appended to the dimensions and the fact table is replaced in
-    full, both under a new batch id committed with the unchanged watermark.
+    members are appended to the dimensions; facts, dates and targets are
+    replaced in full. All are written under a new batch id that is committed
+    with the unchanged watermark; until then the earlier fact stays readable.
     """
     raw = RawInputs.from_folder(spark, data_dir)
     wh = _seeded_warehouse(spark, raw, "rebuild")
@@ -300,7 +301,10 @@ def rebuild_with_stored_keys_job(spark: SparkSession, data_dir: str) -> DataFram
         one_id_per_key(wh.uncommitted("dim_customers"), star.CUSTOMER_KEY, "customer_id"),
         one_id_per_key(wh.uncommitted("dim_products"), star.PRODUCT_KEY, "product_id"),
     )
-    wh.replace_fact(fact, batch_id)
+    wh.write_batch("fact_orders", fact, batch_id)
+    wh.write_batch("dim_date", star.dim_date(headers), batch_id)
+    wh.write_batch("fact_sales_targets", star.fact_sales_targets(raw.sales_targets, _modal_year(headers)), batch_id)
+    wh.mark_rebuild(batch_id)
     # The rebuild is committed as its own batch with the unchanged high-water
     # mark, so readers see it and later incremental loads start where they would.
     wh.commit(batch_id, audits.read_watermark(wh.tracker())[0])

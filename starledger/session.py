@@ -2,8 +2,8 @@
 
 Jobs cut long or non-deterministic lineage with reliable ``checkpoint()``
 into the folder the cluster names in ``spark.checkpoint.dir``. The setting
-is read from the session; only when it is unset (a local test session) is a
-private temporary folder used instead.
+is read from the session. Only a local session may leave it unset; it then gets
+a private temporary folder.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if not configured:
-        # Only local sessions without the setting get here.
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="starledger-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +35,10 @@ STAR_TABLES = {
     "fact_sales_targets": schemas.FACT_SALES_TARGETS,
 }
 TRACKER = "load_tracker"
+# Dimension members from earlier systems, and marks of batches that replaced the history.
+ADOPTED = "adopted"
+REBUILDS = "rebuilds"
+REBUILT_TABLES = ("dim_date", "fact_orders", "fact_sales_targets")
 REPORT_COMMENT = "Refreshed after ETL load"
 
 
@@ -88,14 +93,37 @@ class Warehouse:
         row = self.tracker().agg(F.max("batch_id").alias("b")).first()
         return int(row["b"] or 0)
 
+    def _adopted(self, table: str) -> DataFrame | None:
+        """Members taken over from earlier systems; no load writes to their folder."""
+        name = f"{ADOPTED}/{table}"
+        return self._read_partitioned(name, _with_batch(STAR_TABLES[table])) if self._exists(name) else None
+
     def uncommitted(self, table: str) -> DataFrame:
         """All stored rows of ``table`` including those of a load that never committed."""
-        return self._read_partitioned(table, _with_batch(STAR_TABLES[table]))
+        rows, adopted = self._read_partitioned(table, _with_batch(STAR_TABLES[table])), self._adopted(table)
+        return rows if adopted is None else adopted.unionByName(rows)
+
+    def _rebuilt_at(self, last: int) -> int:
+        """The last committed batch that replaced the history, or 0."""
+        fs, path = self._fs_path(REBUILDS)
+        if not fs.exists(path):
+            return 0
+        batches = [int(f.getPath().getName().partition("=")[2]) for f in fs.listStatus(path)]
+        return max([0, *(b for b in batches if b <= last)])
 
     def table(self, table: str, upto_batch: int | None = None) -> DataFrame:
-        """Committed rows of a star table (batches up to the last committed one)."""
+        """Adopted members and committed rows of a star table.
+
+        Committed are the batches up to the last one with a tracker row. Of
+        tables that a rebuild replaces, rows older than the rebuild are left out.
+        """
         last = self.last_committed_batch() if upto_batch is None else upto_batch
-        return self.uncommitted(table).where(F.col("batch_id") <= F.lit(last))
+        rows = self._read_partitioned(table, _with_batch(STAR_TABLES[table]))
+        rows = rows.where(F.col("batch_id") <= F.lit(last))
+        if table in REBUILT_TABLES:
+            return rows.where(F.col("batch_id") >= F.lit(self._rebuilt_at(last)))
+        adopted = self._adopted(table)
+        return rows if adopted is None else adopted.unionByName(rows)
 
     def write_batch(self, table: str, df: DataFrame, batch_id: int) -> int:
         """Replace ``table``'s folder for ``batch_id`` with ``df``; return the rows stored."""
@@ -105,11 +133,13 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(target)
         return int(written.get["n"])
 
-    def replace_fact(self, df: DataFrame, batch_id: int) -> None:
-        """Replace the whole fact table with ``df``, stored under ``batch_id``."""
-        df.select(*[f.name for f in STAR_TABLES["fact_orders"].fields]).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).write.mode("overwrite").partitionBy("batch_id").parquet(self.path("fact_orders"))
+    def mark_rebuild(self, batch_id: int) -> None:
+        """Let ``batch_id`` replace all earlier facts, dates and targets from its commit on.
+
+        Nothing is deleted: until the commit, readers see the earlier batches.
+        """
+        fs, path = self._fs_path(f"{REBUILDS}/batch_id={batch_id}")
+        fs.mkdirs(path)
 
     def commit(self, batch_id: int, last_load_date: dt.datetime) -> None:
         """Write the tracker row of ``batch_id``; this makes the batch visible to readers."""
@@ -126,11 +156,11 @@ class Warehouse:
         if customer_keys is not None:
             customer_keys.select(*[f.name for f in schemas.DIM_CUSTOMERS.fields], "batch_id").write.mode(
                 "overwrite"
-            ).partitionBy("batch_id").parquet(self.path("dim_customers"))
+            ).parquet(self.path(f"{ADOPTED}/dim_customers"))
         if product_keys is not None:
             product_keys.select(*[f.name for f in schemas.DIM_PRODUCTS.fields], "batch_id").write.mode(
                 "overwrite"
-            ).partitionBy("batch_id").parquet(self.path("dim_products"))
+            ).parquet(self.path(f"{ADOPTED}/dim_products"))
         if tracker is not None:
             tracker.groupBy("batch_id").agg(F.max("last_load_date").alias("last_load_date")).write.mode(
                 "overwrite"
@@ -142,7 +172,10 @@ class Warehouse:
 
     def catalog_name(self, name: str) -> str:
         """Session-catalog name of a report table of this warehouse."""
-        token = re.sub(r"[^0-9a-zA-Z]", "_", self.root.rstrip("/").rsplit("/", 1)[-1])[-40:]
+        root = self.root.rstrip("/")
+        token = re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 1)[-1])[-40:]
+        # Warehouses may share the last part of their paths.
+        token = f"{token}_{zlib.crc32(root.encode()):08x}"
         return f"starledger_{token}_{name}".lower()
 
     def replace_report(self, name: str, df: DataFrame, comment: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -152,8 +153,10 @@ def _per_batch_writer(root: str, transform: Callable[[DataFrame], DataFrame], af
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has been written yet
 
 
 PAIR_PARTIALS = "order_date date, customer_name string, state string, city string, revenue decimal(20,2), lines bigint"
