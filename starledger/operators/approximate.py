@@ -18,7 +18,8 @@ from starledger.operators.quality import DUPLICATE_RATE_WARN_ABOVE
 # Relative standard deviation of distinct-count estimates.
 DISTINCT_RSD = 0.01
 # Tighter where the error of the count becomes an error of a rate near 0.
-DUPLICATE_RSD = 0.0025
+# The sketch has 2**18 registers: a relative standard deviation of about 0.002.
+DUPLICATE_REGISTERS = 18
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -66,7 +67,7 @@ def approx_duplicate_rate(fact: DataFrame) -> DataFrame:
     """Duplicate-rate warning with an approximate distinct count of order ids."""
     counts = fact.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct("order_id", DUPLICATE_RSD).alias("_unique"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", DUPLICATE_REGISTERS)).alias("_unique"),
     )
     rate = F.coalesce(
         F.try_divide(
