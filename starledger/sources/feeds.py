@@ -55,6 +55,14 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return conform(spark.read.parquet(path), schema)
 
 
+def conform_csv(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Conform CSV text columns, matched by name; without ``landed_at``, files land when they were written."""
+    names = {_clean_name(c) for c in raw.columns}
+    if "landed_at" in schema.fieldNames() and "landed_at" not in names:
+        raw = raw.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
+    return conform(raw, schema, cast_text=True)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV file with a header row, every value as text, and conform it to ``schema``.
 
@@ -69,11 +77,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    names = {_clean_name(c) for c in raw.columns}
-    if "landed_at" in schema.fieldNames() and "landed_at" not in names:
-        # Files delivered without a landing time land when the file was written.
-        raw = raw.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
-    return conform(raw, schema, cast_text=True)
+    return conform_csv(raw, schema)
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -20,12 +20,14 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger import schemas
 from starledger.functions.dates import parse_date_strict
 from starledger.operators import reports, star
 from starledger.operators.keys import null_safe_join
+from starledger.sources.feeds import conform_csv
 
 RECORD = ("order_id", "order_date", "customer_name", "state", "city")
 
@@ -47,9 +49,10 @@ def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int
     """A file stream over ``path``: a folder of files, or one file (its folder, filtered by name).
 
     Parquet files are read with the fixed schema. CSV files (a path ending in
-    ``.csv``, or ``*.csv`` in a folder) are read as text in the delivered
-    column order, cast by name, and stamped with the file's modification
-    time as ``landed_at`` when they carry none.
+    ``.csv``, or ``*.csv`` in a folder) are read as text, matched and cast by
+    column name, and stamped with the file's modification time as
+    ``landed_at`` when they carry none. All files need the same column order;
+    one that differs fails the query.
     """
     reader = spark.readStream
     if files_per_trigger:
@@ -61,20 +64,15 @@ def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int
         name is None and "://" not in folder and os.path.isdir(folder)
         and any(f.lower().endswith(".csv") for f in os.listdir(folder))
     )
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
-    elif is_csv:
-        reader = reader.option("pathGlobFilter", "*.csv")
     if not is_csv:
+        if name is not None:
+            reader = reader.option("pathGlobFilter", name)
         return reader.schema(schema).parquet(folder)
-    text_fields = [f.name for f in schema.fields if f.name != "landed_at"]
-    text_schema = ", ".join(f"{n} string" for n in text_fields)
-    raw = reader.schema(text_schema).option("header", True).option("escape", '"').csv(folder)
-    typed = raw.select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "landed_at"],
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
-    return typed.select(*schema.fieldNames())
+    options = {"header": True, "escape": '"', "pathGlobFilter": name or "*.csv"}
+    delivered = spark.read.options(**options).csv(folder).columns
+    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in delivered])
+    # Without enforcement, a file whose header differs stops the stream instead of swapping columns.
+    return conform_csv(reader.schema(text_schema).options(**options, enforceSchema=False).csv(folder), schema)
 
 
 def read_header_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starledger.operators import audits, reports
@@ -88,3 +89,34 @@ def test_ingest_streams_csv_landing_files(spark, tmp_path):
     )
     assert _rows(pairs) == _rows(batch.natural_fact.select(*pairs.columns))
     assert pairs.count() == 7
+
+
+def _line_stream_rows(spark, folder, out):
+    stream = feeds.read_line_stream(spark, str(folder))
+    query = (
+        stream.writeStream.format("parquet").option("path", str(out / "rows"))
+        .option("checkpointLocation", str(out / "progress")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(str(out / "rows")).collect()
+
+
+def test_csv_stream_matches_columns_by_name(spark, tmp_path):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.csv").write_text(
+        "Profit,Amount,Order ID,landed_at,Sub-Category,Category,Quantity\n"
+        "-3.50,20.00,B-1,2024-05-06 07:08:09,Chairs,Furniture,2\n"
+    )
+    (row,) = _line_stream_rows(spark, folder, tmp_path)
+    assert (row.order_id, str(row.amount), str(row.profit), row.quantity) == ("B-1", "20.00", "-3.50", 2)
+    assert (row.category, row.sub_category, str(row.landed_at)) == ("Furniture", "Chairs", "2024-05-06 07:08:09")
+
+
+def test_csv_stream_refuses_a_file_with_another_column_order(spark, tmp_path):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.csv").write_text("Order ID,Amount,Profit,Quantity,Category,Sub-Category\nB-1,20.00,-3.50,2,F,C\n")
+    (folder / "b.csv").write_text("Order ID,Profit,Amount,Quantity,Category,Sub-Category\nB-2,-3.50,20.00,2,F,C\n")
+    with pytest.raises(StreamingQueryException):
+        _line_stream_rows(spark, folder, tmp_path)
