@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from starledger.llm.frequent import most_frequent
 from starledger.llm.word_windows import WindowHasher
 from starledger.session import write_and_read
 
@@ -43,7 +44,7 @@ SIMILAR = 80
 FRAGMENTS = 8
 #: Texts read together; n-grams that several of them share count as common.
 TOGETHER = 2000
-#: Most n-grams that are moved to the end of the order. It only affects speed.
+#: About how many n-grams are moved to the end of the order. It only affects speed.
 COMMON = 200_000
 #: Bits of the filter that spares texts without candidates; a full filter spares none.
 FILTER_BITS = 22
@@ -122,9 +123,9 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most common n-grams, sorted, and their counts: at most ``COMMON`` rows."""
+    """The most common n-grams, sorted, and their counts: about ``COMMON`` rows."""
     counts = sets.select(F.explode("shared").alias("s")).groupBy("s.gram").agg(F.sum("s.n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
+    top = most_frequent(counts, "gram", COMMON).toArrow()
     grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return grams[order], top["n"].to_numpy()[order]

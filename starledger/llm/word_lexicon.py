@@ -31,14 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starledger.llm.frequent import most_frequent
 from starledger.llm.vocabularies import UNCOMMON, WORD_SPLIT, library_tokenizer, tokenizer_folder
 
 VOCABULARY = "word_bpe_49k.json"
 SPLIT = regex.compile(WORD_SPLIT)
 #: Special tokens, recognised before anything else. They are kept by the split.
 SPECIAL = regex.compile(r"(<\|startoftext\|>|<\|endoftext\|>)")
-#: Most words in a lexicon. It is small enough to build on one machine; rarer words are merged.
+#: About how many words a lexicon has. It is small enough to build on one machine; other words are merged.
 LEXICON_WORDS = 50_000
+#: Most characters of a word in a lexicon.
+LONGEST = 60
 #: Encoded words that one process remembers before it starts afresh.
 REMEMBERED = 300_000
 #: Documents encoded together, so that each of their distinct words is looked up once.
@@ -46,10 +49,11 @@ TOGETHER = 250
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts, in code-point order."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
-    counts = words.groupBy("word").count().filter("count > 1")
-    return sorted(r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect())
+    """About the ``most`` most frequent words of all texts, in code-point order."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    words = words.filter(F.char_length("word").between(1, LONGEST))
+    counts = words.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1")
+    return sorted(r["word"] for r in most_frequent(counts, "word", most).collect())
 
 
 class Transducer:
