@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starledger.llm.frequent import most_frequent
-from starledger.llm.word_windows import WindowHasher
+from starledger.llm.word_windows import WindowHasher, distinct
 from starledger.session import write_and_read
 
 WORDS = 5
@@ -57,9 +57,10 @@ def _hasher() -> WindowHasher:
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of the word n-grams of one whole text."""
-    split = (text or "").encode("utf-8", "replace").lower().split()  # lowers and splits at ASCII only
     hasher = _hasher()
-    return np.unique(hasher.windows(hasher.totals(split), min(words, len(split)))) if split else np.zeros(0, np.uint64)
+    totals = hasher.text_totals((text or "").encode("utf-8", "replace").lower())  # lowers ASCII only
+    n = len(totals) - 1
+    return distinct(hasher.windows(totals, min(words, n))) if n else np.zeros(0, np.uint64)
 
 
 def set_id(grams: np.ndarray) -> int:
@@ -103,8 +104,8 @@ def _sets(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _slices(batches):
             nodes = [set_id(s) if len(s) else None for s in sets]
-            distinct = dict(zip(nodes, sets)).values()  # copies don't make an n-gram common
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct]), return_counts=True)
+            different = dict(zip(nodes, sets)).values()  # copies don't make an n-gram common
+            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *different]), return_counts=True)
             shared = [{"gram": g, "n": n} for g, n in zip(grams[counts > 1].view(np.int64).tolist(), counts[counts > 1].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -140,14 +141,14 @@ def _candidates(docs: DataFrame, sets: DataFrame, common: Broadcast) -> DataFram
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in _slices(batches):
-            distinct = {set_id(s): s for s in part if len(s)}
-            firsts = [leading(s, *common.value) for s in distinct.values()]
+            different = {set_id(s): s for s in part if len(s)}
+            firsts = [leading(s, *common.value) for s in different.values()]
             per_set = [len(grams) for grams, _ in firsts]
             places = [(weights << 24) + np.arange(len(weights)) for _, weights in firsts]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([np.zeros(0, np.uint64), *(grams for grams, _ in firsts)]).view(np.int64)),
-                    pa.array(np.repeat(np.array(list(distinct), np.int64), per_set)),
+                    pa.array(np.repeat(np.array(list(different), np.int64), per_set)),
                     pa.array(np.concatenate([np.zeros(0, np.int64), *places])),
                 ],
                 ["gram", "node", "place"],

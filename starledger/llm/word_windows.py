@@ -10,6 +10,10 @@ BASE = 0x9E3779B97F4A7C17
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Word hashes that one process remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Which bytes separate words: space and tab to carriage return.
+SEPARATES = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Bytes of a text that are hashed together; only a longer word takes more.
+BLOCK = 1 << 18
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -24,6 +28,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+#: A fixed, evenly spread number for each byte.
+BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 class WindowHasher(dict):
     """64-bit hashes of word windows; equal windows have equal hashes on every machine."""
 
@@ -42,10 +56,27 @@ class WindowHasher(dict):
 
     def totals(self, words: list[bytes]) -> np.ndarray:
         """Running sums from which ``windows`` takes windows of any length."""
-        n = len(words)
+        return self._sums(np.array([self[word] for word in words], dtype=np.uint64))
+
+    def text_totals(self, text: bytes) -> np.ndarray:
+        """The same for the words of a text, hashed from its bytes without splitting it."""
+        data = np.frombuffer(text, dtype=np.uint8)
+        inside = np.concatenate([[False], ~SEPARATES[data], [False]])
+        borders = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = borders[::2], borders[1::2]
+        blocks = np.searchsorted(starts, np.arange(BLOCK, len(data), BLOCK))
+        hashes = [np.zeros(0, np.uint64)]
+        for first, after in zip(np.split(starts, blocks), np.split(ends, blocks)):
+            if len(first):
+                sums = self._sums(BYTES[data[first[0] : after[-1]]])
+                at = first - first[0]
+                hashes.append(mix((sums[after - first[0]] - sums[at]) * self.down[at]))
+        return self._sums(np.concatenate(hashes))
+
+    def _sums(self, hashes: np.ndarray) -> np.ndarray:
+        n = len(hashes)
         if n > len(self.up):
             self._grow(2 * n)
-        hashes = np.array([self[word] for word in words], dtype=np.uint64)
         return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self.up[:n], dtype=np.uint64)])
 
     def windows(self, totals: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
