@@ -12,7 +12,8 @@ Equal sets are one node from the start. A group of texts with a common n-gram
 isn't expanded into all its pairs: each text is compared with the group's most
 typical member and with a neighbour by size first, which joins up nearly all
 copies. Then only pairs of nodes that are still in different components are
-compared, all of them, so no link between components is lost.
+compared, so no link between components is lost. A pair is left out only if
+small sketches of both sets, or their unshared n-grams, prove it too different.
 
 Defined results: a text with fewer than five words has its whole word sequence
 as its only shingle. A null, empty or blank text has none and is linked with
@@ -46,6 +47,8 @@ FRAGMENTS = 8
 TOGETHER = 2000
 #: About how many n-grams are moved to the end of the order. It only affects speed.
 COMMON = 200_000
+#: 64-bit numbers in the sketch of a set.
+SKETCH = 8
 #: Bits of the filter that spares texts without candidates; a full filter spares none.
 FILTER_BITS = 22
 
@@ -68,6 +71,12 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).view(np.int64))
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd or even number of n-grams falls on each bit; sets differ in no fewer n-grams than bits."""
+    odd = np.bincount((grams % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def leading(grams: np.ndarray, common: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first third of a set's n-grams in the global order, and the weight of each there."""
     first = len(grams) // 3 + 1
@@ -99,7 +108,7 @@ def _picked(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, mask: int) ->
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, n_shingles, node`` per text; n-grams that texts read together share are listed on one of them."""
+    """``row, doc_id, n_shingles, node, sketch`` per text; n-grams that texts read together share are listed on one of them."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _slices(batches):
@@ -113,12 +122,15 @@ def _sets(docs: DataFrame) -> DataFrame:
                     part.column(1),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(nodes, pa.int64()),
+                    pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
                     pa.array([shared] + [None] * (len(sets) - 1), pa.list_(pa.struct([("gram", pa.int64()), ("n", pa.int64())]))),
                 ],
-                ["row", "doc_id", "n_shingles", "node", "shared"],
+                ["row", "doc_id", "n_shingles", "node", "sketch", "shared"],
             )
 
-    schema = "row long, doc_id long, n_shingles long, node long, shared array<struct<gram:long,n:long>>"
+    schema = (
+        "row long, doc_id long, n_shingles long, node long, sketch array<long>, shared array<struct<gram:long,n:long>>"
+    )
     rows = docs.select(_row().alias("row"), "doc_id", "text")
     return write_and_read(rows.mapInArrow(read, schema), "shingle-sets")[0]
 
@@ -133,7 +145,7 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(docs: DataFrame, sets: DataFrame, common: Broadcast) -> DataFrame:
-    """``gram, node, size, typical, alone, last``: leading n-grams that different sets share.
+    """``gram, node, size, sketch, typical, alone, last``: leading n-grams that different sets share.
 
     ``typical`` is the shared part of the set. ``last`` is its last shared
     n-gram in the global order, and ``alone`` counts the unshared ones before it.
@@ -168,11 +180,11 @@ def _candidates(docs: DataFrame, sets: DataFrame, common: Broadcast) -> DataFram
     nodes = stored.groupBy("node").agg(
         F.count("*").alias("n"), F.max("place").bitwiseAND((1 << 24) - 1).alias("rank"), F.max(last).alias("last")
     )
-    sizes = sets.select("node", F.col("n_shingles").alias("size")).distinct()
+    sizes = sets.select("node", F.col("n_shingles").alias("size"), "sketch").distinct()
     # Of two linked sets, either has at most a fifth of its n-grams for itself. Where the first of the
     # two thirds ends, over 1/3 - 1/5 of that set is common, and so is over 1/10 of the other one.
     nodes = nodes.join(sizes, "node").filter("n * 10 > size").select(
-        "node", "size", (F.col("n") / F.col("size")).alias("typical"), (F.col("rank") + 1 - F.col("n")).alias("alone"), "last"
+        "node", "size", "sketch", (F.col("n") / F.col("size")).alias("typical"), (F.col("rank") + 1 - F.col("n")).alias("alone"), "last"
     )
     return write_and_read(stored.select("gram", "node").join(nodes, "node"), "candidates")[0]
 
@@ -250,13 +262,16 @@ def _across(candidates: DataFrame, components: DataFrame) -> DataFrame:
     counts = placed.groupBy("gram", "root").count()
     # Every such pair has a node outside the largest component of the group.
     largest = counts.groupBy("gram").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
-    info = ("node", "size", "root", "alone", "last")
+    info = ("node", "size", "sketch", "root", "alone", "last")
     mixed = placed.join(largest.filter("n > 1"), "gram")
     minor = mixed.filter("root != main").select("gram", *[F.col(c).alias(f"{c}_2") for c in info])
     # What the set whose shared n-grams end first has alone up to there, the other set can't have.
     first = F.col("last") <= F.col("last_2")
     own = F.when(first, F.col("size")).otherwise(F.col("size_2")) - F.when(first, F.col("alone")).otherwise(F.col("alone_2"))
-    possible = own * (100 + SIMILAR) >= (F.col("size") + F.col("size_2")) * SIMILAR
+    total = F.col("size") + F.col("size_2")
+    possible = own * (100 + SIMILAR) >= total * SIMILAR
+    bits = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_2")[i])) for i in range(SKETCH)]
+    possible &= sum(bits[1:], bits[0]) * (100 + SIMILAR) <= total * (100 - SIMILAR)
     pairs = mixed.join(minor, "gram").filter("root != root_2").filter(_fit(F.col("size"), F.col("size_2")) & possible)
     return pairs.select(*_pair("node", "node_2", "size", "size_2")).distinct()
 
