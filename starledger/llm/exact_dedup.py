@@ -29,9 +29,9 @@ FIRST_BYTES = 64
 GROWTH = 8
 
 
-def _split(pending: DataFrame, n_bytes: int, keep_rows: bool) -> DataFrame:
+def _split(pending: DataFrame, text_col: str, n_bytes: int, keep_rows: bool) -> DataFrame:
     """Group ``pending`` by its first ``n_bytes`` bytes; finished rows drop their text unless kept."""
-    body = F.col("row.text").cast("binary")
+    body = F.col("row").getField(text_col).cast("binary")
     keyed = pending.withColumns(
         {"head": F.substring(body, 1, n_bytes), "ended": F.coalesce(F.length(body), F.lit(0)) <= n_bytes}
     ).withColumn("head", F.coalesce("head", F.lit("").cast("binary")))
@@ -48,11 +48,11 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, info: list[Column], kee
         # The stored position tells rows apart that agree in id and text.
         F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("position")).alias("who"),
         F.struct(F.lit(True).alias("present"), *info).alias("info"),
-        F.struct(F.col(text_col).alias("text"), *([F.struct("*").alias("all")] if keep_rows else [])).alias("row"),
+        F.struct("*" if keep_rows else text_col).alias("row"),
     )
     finished, n_bytes = [], FIRST_BYTES
     while True:
-        level, _ = write_and_read(_split(pending, n_bytes, keep_rows), "radix")
+        level, _ = write_and_read(_split(pending, text_col, n_bytes, keep_rows), "radix")
         finished.append(level.filter("done"))
         pending = level.filter("not done").select("who", "info", "row")
         if pending.isEmpty():
@@ -80,4 +80,4 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
     groups = _groups(docs, id_col, text_col, [], keep_rows=True)
-    return groups.filter(F.col("who.position") == F.col("last.position")).select("row.all.*")
+    return groups.filter(F.col("who.position") == F.col("last.position")).select("row.*")
