@@ -1,7 +1,7 @@
 """Each operator over the whole ``documents`` table of a data folder.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame with one row per
-document, or per packed piece.
+document, or as its docstring says.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from starledger.llm import (
     packing,
     personal_data,
     sharding,
+    source_divergence,
     substring_dedup,
     token_counts,
+    toxicity,
     word_lexicon,
 )
 
@@ -82,3 +84,14 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, and whether they exceed 512."""
     return token_counts.token_counts(documents(spark, data_dir))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model fitted on the ``labels`` table."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    return toxicity.score_documents(documents(spark, data_dir), labels)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use departs from others of its language: rows per pair and per telling term."""
+    return source_divergence.source_divergence(documents(spark, data_dir))
