@@ -22,20 +22,18 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starledger.session import write_and_read
 
-TERM = regex.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+#: Bytes of a text with ASCII letters in lower case and spaces between terms; bytes of other characters stay.
+SPACED = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 #: Documents of a language that a kept term occurs in, at least.
 LEAST_DOCUMENTS = 10
 #: Most telling terms reported per source.
@@ -43,7 +41,7 @@ TERMS = 10
 #: Shares are stated in units of one part in a thousand million, taken in three steps of a thousand.
 STEP, STEPS = 1000, 3
 #: Counted terms that a task holds before it passes them on.
-HELD = 300_000
+HELD = 500_000
 #: Numbers in the columns of one vocabulary segment, about.
 SEGMENT = 1 << 20
 
@@ -67,7 +65,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                     [
                         pa.array([lang] * len(terms), pa.string()),
                         pa.array([source] * len(terms), pa.string()),
-                        pa.array(terms, pa.string()),
+                        pa.array(terms, pa.binary()).cast(pa.string()),
                         pa.array(list(counts.values()), pa.int64()),
                         pa.array([documents[term] for term in terms], pa.int64()),
                     ],
@@ -78,12 +76,12 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                own = Counter(TERM.findall(text.translate(LOWER)))
+                terms = text.encode("utf-8", "replace").translate(SPACED).split()
                 counts = occurrences.setdefault((lang, source), Counter({None: 0}))
                 held -= len(counts)
-                counts.update(own)
+                counts.update(terms)
                 held += len(counts)
-                presence.setdefault((lang, source), Counter()).update(own.keys())
+                presence.setdefault((lang, source), Counter()).update(set(terms))
                 if held > HELD:
                     yield from passed_on()
                     held = 0
