@@ -357,29 +357,36 @@ def late_arrivals_by_landing_day(headers: DataFrame) -> DataFrame:
     )
 
 
-def replay_daily_loads(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Replay the strict daily incremental load over every landing day, in order.
+def landing_days(typed: DataFrame) -> DataFrame:
+    """Per landing day of typed headers, the high-water marks before and after its load.
 
-    The watermark after day d is the running maximum of parsed dates landed
-    up to d (a batch is exactly the day's rows above the previous mark, and
-    the mark moves to the batch maximum), so the replay needs no loop: a
-    running maximum over one row per day gives every day's starting mark.
-    Loaded lines are (batch header, line landed on or before d) pairs.
+    ``typed`` has ``landing_date`` and the parsed date ``d``. A batch is exactly
+    the day's rows above the previous mark, and the mark moves to the batch
+    maximum, so the mark after a day is the running maximum of parsed dates
+    landed up to it: one row per day and no loop.
     """
-    typed = headers.select(
-        "order_id",
-        F.to_date("landed_at").alias("landing_date"),
-        parse_date_strict("order_date").alias("d"),
-    )
     days = typed.groupBy("landing_date").agg(
         F.count(F.lit(1)).alias("headers_landed"), F.max("d").alias("_day_max")
     )
     epoch = F.lit(EPOCH_WATERMARK.date())
     before = Window.orderBy("landing_date").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.orderBy("landing_date").rowsBetween(Window.unboundedPreceding, 0)
-    days = days.withColumn(
+    return days.withColumn(
         "_mark_before", F.greatest(epoch, F.coalesce(F.max("_day_max").over(before), epoch))
     ).withColumn("watermark_after", F.greatest(epoch, F.coalesce(F.max("_day_max").over(upto), epoch)))
+
+
+def replay_daily_loads(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replay the strict daily incremental load over every landing day, in order.
+
+    Loaded lines are (batch header, line landed on or before the header's day) pairs.
+    """
+    typed = headers.select(
+        "order_id",
+        F.to_date("landed_at").alias("landing_date"),
+        parse_date_strict("order_date").alias("d"),
+    )
+    days = landing_days(typed)
     marks = days.select("landing_date", "_mark_before")
     loaded = typed.join(broadcast_if_small(marks), "landing_date").where(F.col("d") > F.col("_mark_before"))
     headers_loaded = loaded.groupBy("landing_date").agg(F.count(F.lit(1)).alias("headers_loaded"))

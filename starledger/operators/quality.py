@@ -160,6 +160,14 @@ def quality_gate(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
     return _gate_report(_fact_checks(fact, products), customers, products)
 
 
+def batch_gate(fact: DataFrame, products: DataFrame, new_customers: DataFrame, new_products: DataFrame) -> DataFrame:
+    """:func:`quality_gate` over the rows that a load is about to commit.
+
+    ``products`` are all members, stored and new, that its facts may refer to.
+    """
+    return _gate_report(_fact_checks(fact, products), new_customers, new_products)
+
+
 def quality_gate_by_key(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """:func:`quality_gate` over a fact and members given by natural keys only (no ids)."""
     return _gate_report(_fact_checks_by_key(fact, products), customers, products)

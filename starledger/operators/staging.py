@@ -90,6 +90,37 @@ def top_revenue(staged: DataFrame) -> DataFrame:
     return ranked.select("order_date", "amount", "revenue_rank")
 
 
+# Exact ranks computed on read, for a view that follows its staging table. Rows are
+# counted per amount and start of the order id; running sums within bands of 100, within
+# groups of 1,000 bands, and over those groups give the rows ranked above. Amounts have ten
+# digits, so each sum covers at most 10,000 counts, and no task handles all rows.
+RANKING_VIEW_SQL = """
+WITH staged AS (SELECT order_date, amount, order_id, left(order_id, 8) AS series FROM {table}),
+series AS (SELECT amount, series, count(*) AS n FROM staged GROUP BY amount, series),
+amounts AS (SELECT CAST(floor(amount / 100) AS BIGINT) AS band, amount, sum(n) AS n FROM series GROUP BY amount),
+bands AS (SELECT band DIV 1000 AS span, band, sum(n) AS n FROM amounts GROUP BY band),
+spans AS (SELECT span, sum(n) AS n FROM bands GROUP BY span),
+from_span AS (
+  SELECT span, sum(n) AS n FROM (SELECT explode(sequence(0L, span)) AS span, n FROM spans) GROUP BY span
+),
+above_band AS (
+  SELECT band, f.n - sum(b.n) OVER (PARTITION BY span ORDER BY band) AS above
+  FROM bands b JOIN from_span f USING (span)
+),
+above_amount AS (
+  SELECT amount, above + sum(n) OVER (PARTITION BY band ORDER BY amount DESC) - n AS above
+  FROM amounts JOIN above_band USING (band)
+),
+above_series AS (
+  SELECT amount, series, above + sum(n) OVER (PARTITION BY amount ORDER BY series) - n AS above
+  FROM series JOIN above_amount USING (amount)
+)
+SELECT order_date, amount,
+  above + row_number() OVER (PARTITION BY amount, series ORDER BY order_id) AS revenue_rank
+FROM staged JOIN above_series USING (amount, series)
+"""
+
+
 # Staging rejection rules in the order a row is assigned to them.
 REJECT_RULES = (
     ("null_order_id", "order_id IS NULL"),

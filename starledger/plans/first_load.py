@@ -114,8 +114,16 @@ def stg_fact_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged line ranked by amount (the ranking never reads ids, so no dimensions are built)."""
-    return staging.top_revenue(staging.stg_fact_orders_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact))
+    """Every staged line ranked by amount, published as a view over the stored staging table.
+
+    The ranking never reads ids, so the staging table is stored with natural keys here.
+    """
+    models = Warehouse(spark, scratch_path(spark, "ranking"))
+    models.replace_report(
+        "stg_fact_orders", staging.stg_fact_orders_by_key(FirstLoad.from_folder(spark, data_dir).natural_fact)
+    )
+    ranking = staging.RANKING_VIEW_SQL.format(table=models.catalog_name("stg_fact_orders"))
+    return spark.table(models.publish_view("top_revenue", ranking))
 
 
 def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:

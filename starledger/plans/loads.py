@@ -19,6 +19,7 @@ the commit, and the rebuild of models and reports afterwards.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators import audits, quality, reports, staging, star
 from starledger.operators.keys import assign_ids, one_id_per_key, unseen_members
+from starledger.plans import transform
 from starledger.plans.inputs import RawInputs
 from starledger.session import run_concurrently, scratch_path, write_and_read
 from starledger.sources.warehouse import REPORT_COMMENT, STAR_TABLES, TRACKER, Warehouse
@@ -183,7 +185,7 @@ def run_batch(
     return written
 
 
-def _seeded_warehouse(spark: SparkSession, raw: RawInputs, label: str) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, raw: RawInputs, label: str) -> Warehouse:
     wh = Warehouse(spark, scratch_path(spark, label))
     wh.seed(raw.load_tracker, raw.customer_keys, raw.product_keys)
     return wh
@@ -196,7 +198,7 @@ def _candidate(raw: RawInputs, wh: Warehouse) -> BatchCandidate:
 def etl_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental load past the stored watermark into a fresh warehouse seeded with the stored state."""
     raw = RawInputs.from_folder(spark, data_dir)
-    wh = _seeded_warehouse(spark, raw, "etl-batch")
+    wh = seeded_warehouse(spark, raw, "etl-batch")
     return _counts_frame(spark, run_batch(_candidate(raw, wh)), "rows_written")
 
 
@@ -211,7 +213,7 @@ def initial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_is_noop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written by a second load on unchanged inputs after a committed one (all zero)."""
     raw = RawInputs.from_folder(spark, data_dir)
-    wh = _seeded_warehouse(spark, raw, "rerun")
+    wh = seeded_warehouse(spark, raw, "rerun")
     run_batch(_candidate(raw, wh))
     return _counts_frame(spark, run_batch(_candidate(raw, wh)), "rows_written")
 
@@ -226,7 +228,7 @@ def resume_after_failure_job(spark: SparkSession, data_dir: str, stop_after: int
     Returns the rows stored under the new batch id after the rerun.
     """
     raw = RawInputs.from_folder(spark, data_dir)
-    wh = _seeded_warehouse(spark, raw, "resume")
+    wh = seeded_warehouse(spark, raw, "resume")
     before = wh.last_committed_batch()
     seen: list[str] = []
 
@@ -254,7 +256,7 @@ def resume_after_failure_job(spark: SparkSession, data_dir: str, stop_after: int
 def upsert_customer_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored customer members plus the batch's new buyers, written as the new batch."""
     raw = RawInputs.from_folder(spark, data_dir)
-    wh = _seeded_warehouse(spark, raw, "upsert-customers")
+    wh = seeded_warehouse(spark, raw, "upsert-customers")
     cand = _candidate(raw, wh)
     wh.write_batch("dim_customers", cand.new_customers, cand.batch_id)
     return wh.uncommitted("dim_customers").select("customer_id", *star.CUSTOMER_KEY, "batch_id")
@@ -263,7 +265,7 @@ def upsert_customer_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_product_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored product members plus the batch's new products, written as the new batch."""
     raw = RawInputs.from_folder(spark, data_dir)
-    wh = _seeded_warehouse(spark, raw, "upsert-products")
+    wh = seeded_warehouse(spark, raw, "upsert-products")
     cand = _candidate(raw, wh)
     wh.write_batch("dim_products", cand.new_products, cand.batch_id)
     return wh.uncommitted("dim_products").select("product_id", *star.PRODUCT_KEY, "batch_id")
@@ -272,7 +274,7 @@ def upsert_product_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_fact_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows of the incremental batch keyed against stored plus new members."""
     raw = RawInputs.from_folder(spark, data_dir)
-    wh = _seeded_warehouse(spark, raw, "resolve-keys")
+    wh = seeded_warehouse(spark, raw, "resolve-keys")
     return _candidate(raw, wh).fact_orders
 
 
@@ -285,7 +287,7 @@ def rebuild_with_stored_keys_job(spark: SparkSession, data_dir: str) -> DataFram
     with the unchanged watermark; until then the earlier fact stays readable.
     """
     raw = RawInputs.from_folder(spark, data_dir)
-    wh = _seeded_warehouse(spark, raw, "rebuild")
+    wh = seeded_warehouse(spark, raw, "rebuild")
     batch_id = wh.last_committed_batch() + 1
     headers = star.typed_headers(raw.order_headers).where(F.col("order_date").isNotNull())
     lines = star.batch_lines(raw.order_lines, headers)
@@ -304,23 +306,28 @@ def rebuild_with_stored_keys_job(spark: SparkSession, data_dir: str) -> DataFram
     wh.write_batch("fact_orders", fact, batch_id)
     wh.write_batch("dim_date", star.dim_date(headers), batch_id)
     wh.write_batch("fact_sales_targets", star.fact_sales_targets(raw.sales_targets, _modal_year(headers)), batch_id)
-    wh.mark_rebuild(batch_id)
     # The rebuild is committed as its own batch with the unchanged high-water
     # mark, so readers see it and later incremental loads start where they would.
-    wh.commit(batch_id, audits.read_watermark(wh.tracker())[0])
+    wh.commit(batch_id, audits.read_watermark(wh.tracker())[0], replaces_history=True)
     return wh.table("fact_orders").drop("batch_id")
 
 
+def publish_ranking(wh: Warehouse) -> str:
+    """Publish the revenue ranking as a view over the stored staging table; return the view's name."""
+    return wh.publish_view("top_revenue", staging.RANKING_VIEW_SQL.format(table=wh.catalog_name("stg_fact_orders")))
+
+
+def store_staging(wh: Warehouse) -> DataFrame:
+    """Rebuild the stored staging table from the committed fact; views over it follow."""
+    return wh.replace_report("stg_fact_orders", staging.stg_fact_orders(wh.table("fact_orders").drop("batch_id")))
+
+
 def build_models(wh: Warehouse) -> DataFrame:
     """Rebuild the staging table and publish the ranking as a view over it."""
-    staged = staging.stg_fact_orders(wh.table("fact_orders").drop("batch_id"))
-    stored = wh.replace_report("stg_fact_orders", staged)
-    ranking = staging.top_revenue(stored)
-    view = wh.catalog_name("top_revenue")
-    ranking.createOrReplaceTempView(view)
-    n = stored.count()
+    stored = store_staging(wh)
+    view = wh.spark.table(publish_ranking(wh))
     return wh.spark.createDataFrame(
-        [("stg_fact_orders", "table", n), ("top_revenue", "view", wh.spark.table(view).count())],
+        [("stg_fact_orders", "table", stored.count()), ("top_revenue", "view", view.count())],
         "model_name string, kind string, row_count bigint",
     )
 
@@ -390,38 +397,14 @@ def daily_run(raw: RawInputs, wh: Warehouse) -> DataFrame:
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled daily job over a fresh warehouse seeded with the stored state."""
     raw = RawInputs.from_folder(spark, data_dir)
-    return daily_run(raw, _seeded_warehouse(spark, raw, "daily"))
+    return daily_run(raw, seeded_warehouse(spark, raw, "daily"))
 
 
 def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-memory style transform over all raw rows: lenient dates, mode fill, five frames' row counts."""
-    raw = RawInputs.from_folder(spark, data_dir)
-    filled = star.impute_mode_date(raw.order_headers)
-    has_headers = not raw.order_headers.isEmpty()
-    if not has_headers:
-        counts = {t: 0 for t in STAR_TABLES}
-    else:
-        headers = filled.select("order_id", "order_date", *star.CUSTOMER_KEY)
-        lines = raw.order_lines
-        counts_df = (
-            headers.select(*star.CUSTOMER_KEY).distinct().agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit("dim_customers").alias("t"), "n")
-            .unionByName(lines.select(*star.PRODUCT_KEY).distinct().agg(F.count(F.lit(1)).alias("n")).select(F.lit("dim_products").alias("t"), "n"))
-            .unionByName(headers.select("order_date").distinct().agg(F.count(F.lit(1)).alias("n")).select(F.lit("dim_date").alias("t"), "n"))
-            .unionByName(
-                _pair_count(headers, lines).select(F.lit("fact_orders").alias("t"), "n")
-            )
-            .unionByName(raw.sales_targets.agg(F.count(F.lit(1)).alias("n")).select(F.lit("fact_sales_targets").alias("t"), "n"))
-        )
-        counts = {r["t"]: r["n"] for r in counts_df.collect()}
-    return spark.createDataFrame(
-        [(t, int(counts.get(t, 0))) for t in STAR_TABLES], "table_name string, row_count bigint"
-    )
-
-
-def _pair_count(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Number of (header row, line row) pairs with identical non-null order id, without forming pairs."""
-    h = headers.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_h"))
-    l = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_l"))
-    return h.join(l, "order_id").agg(F.coalesce(F.sum(F.col("_h") * F.col("_l")), F.lit(0)).cast("bigint").alias("n"))
-
+    """Row counts of the five frames that the in-memory transform makes of all raw rows."""
+    frames = transform.star_frames(RawInputs.from_folder(spark, data_dir))
+    counts = [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(table).alias("table_name"), "row_count")
+        for table, df in frames.tables().items()
+    ]
+    return functools.reduce(DataFrame.unionAll, counts)

@@ -16,6 +16,13 @@ from pyspark.sql import types as T
 from starledger import schemas
 
 
+# Texts that spreadsheets and statistics tools write for a missing value (exact, case-sensitive).
+MISSING_VALUES = (
+    "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>",
+    "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+
 class SchemaMismatch(ValueError):
     """A feed lacks a required column or carries it with another type."""
 
@@ -63,11 +70,19 @@ def conform_csv(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return conform(raw, schema, cast_text=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    missing: tuple[str, ...] = (),
+    multi_line: bool = False,
+) -> DataFrame:
     """Read a CSV file with a header row, every value as text, and conform it to ``schema``.
 
-    Only the literal empty field is read as null; tokens such as 'NA' stay
-    text, so blank handling is decided by the cleaning rules, not the reader.
+    Only the literal empty field is read as null, and fields equal to one of
+    ``missing``; by default tokens such as 'NA' stay text, so blank handling is
+    decided by the cleaning rules, not the reader. With ``multi_line``, fields may
+    hold line breaks; Spark then can't split a file, so deliver several.
     A feed without a ``landed_at`` column gets the file's modification time.
     """
     raw = (
@@ -75,8 +90,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
         .csv(path)
     )
+    if missing:
+        texts = {f"`{c}`" for c in raw.columns}
+        raw = raw.select("*", "_metadata").withColumns(
+            {c.strip("`"): F.when(~F.col(c).isin(*missing), F.col(c)) for c in texts}
+        )
     return conform_csv(raw, schema)
 
 

@@ -35,9 +35,9 @@ STAR_TABLES = {
     "fact_sales_targets": schemas.FACT_SALES_TARGETS,
 }
 TRACKER = "load_tracker"
-# Dimension members from earlier systems, and marks of batches that replaced the history.
+# Dimension members from earlier systems, and rows that loads set aside.
 ADOPTED = "adopted"
-REBUILDS = "rebuilds"
+QUARANTINE = "quarantine"
 REBUILT_TABLES = ("dim_date", "fact_orders", "fact_sales_targets")
 REPORT_COMMENT = "Refreshed after ETL load"
 
@@ -105,11 +105,9 @@ class Warehouse:
 
     def _rebuilt_at(self, last: int) -> int:
         """The last committed batch that replaced the history, or 0."""
-        fs, path = self._fs_path(REBUILDS)
-        if not fs.exists(path):
-            return 0
-        batches = [int(f.getPath().getName().partition("=")[2]) for f in fs.listStatus(path)]
-        return max([0, *(b for b in batches if b <= last)])
+        schema = T.StructType([schemas.LOAD_TRACKER["batch_id"], T.StructField("replaces_history", T.BooleanType())])
+        rebuilds = self._read_partitioned(TRACKER, schema).where("replaces_history").where(F.col("batch_id") <= last)
+        return rebuilds.agg(F.max("batch_id").alias("b")).first()["b"] or 0
 
     def table(self, table: str, upto_batch: int | None = None) -> DataFrame:
         """Adopted members and committed rows of a star table.
@@ -133,17 +131,21 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(target)
         return int(written.get["n"])
 
-    def mark_rebuild(self, batch_id: int) -> None:
-        """Let ``batch_id`` replace all earlier facts, dates and targets from its commit on.
+    def set_aside(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Replace the quarantine folder of ``batch_id`` with ``df``; return the stored rows."""
+        target = f"{self.path(QUARANTINE)}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
-        Nothing is deleted: until the commit, readers see the earlier batches.
-        """
-        fs, path = self._fs_path(f"{REBUILDS}/batch_id={batch_id}")
-        fs.mkdirs(path)
+    def commit(self, batch_id: int, last_load_date: dt.datetime, replaces_history: bool = False) -> None:
+        """Write the tracker row of ``batch_id``; this makes the batch visible to readers.
 
-    def commit(self, batch_id: int, last_load_date: dt.datetime) -> None:
-        """Write the tracker row of ``batch_id``; this makes the batch visible to readers."""
-        row = self.spark.createDataFrame([(last_load_date,)], "last_load_date timestamp_ntz")
+        With ``replaces_history``, it also hides all earlier facts, dates and targets. Both
+        happen in one row, so a rebuild that stops before it leaves no trace.
+        """
+        row = self.spark.createDataFrame(
+            [(last_load_date, replaces_history)], "last_load_date timestamp_ntz, replaces_history boolean"
+        )
         row.write.mode("overwrite").parquet(f"{self.path(TRACKER)}/batch_id={batch_id}")
 
     def seed(
@@ -190,6 +192,16 @@ class Warehouse:
             self.spark.sql(f"COMMENT ON TABLE {table} IS '{escaped}'")
         return self.spark.table(table)
 
+    def publish_view(self, name: str, sql: str) -> str:
+        """Create or replace a catalog view and return its name.
+
+        The query text is kept and evaluated on each read, so the view follows the
+        tables it names even when they are replaced.
+        """
+        view = self.catalog_name(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
+        return view
+
     def create_snapshot(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as report ``name`` unless it already exists; return what is stored.
 

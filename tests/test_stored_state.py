@@ -43,11 +43,15 @@ def test_a_rebuild_replaces_dates_only_once_committed(spark, warehouse):
     warehouse.write_batch("dim_date", star.dim_date(headers(1)), 1)
     warehouse.commit(1, dt.datetime(2018, 1, 1))
     warehouse.write_batch("dim_date", star.dim_date(headers(2)), 2)
-    warehouse.mark_rebuild(2)
-    days = lambda: [r["date"].day for r in warehouse.table("dim_date").collect()]
+    days = lambda: sorted(r["date"].day for r in warehouse.table("dim_date").collect())
     assert days() == [1]
+    # The rebuild stopped here; an ordinary load takes its number and keeps the history.
+    warehouse.write_batch("dim_date", star.dim_date(headers(3)), 2)
     warehouse.commit(2, dt.datetime(2018, 1, 1))
-    assert days() == [2]
+    assert days() == [1, 3]
+    warehouse.write_batch("dim_date", star.dim_date(headers(4)), 3)
+    warehouse.commit(3, dt.datetime(2018, 1, 1), replaces_history=True)
+    assert days() == [4]
 
 
 def test_report_names_differ_between_warehouses(spark):
