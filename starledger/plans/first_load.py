@@ -17,10 +17,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger import schemas
 from starledger.operators import quality, reports, staging, star
 from starledger.operators.keys import lookup
 from starledger.plans.inputs import RawInputs
 from starledger.session import run_concurrently, scratch_path
+from starledger.sources.feeds import MISSING_VALUES, read_csv
 from starledger.sources.warehouse import Warehouse
 
 
@@ -87,6 +89,20 @@ class FirstLoad:
         return star.header_line_pairs(self.headers, self.lines)
 
 
+def orders_from_csv(spark: SparkSession, headers_path: str, lines_path: str) -> DataFrame:
+    """Fact lines with natural keys from the raw CSV files, as delivered by other tools.
+
+    Texts that stand for a missing value are null; line breaks, quotes and outer spaces survive.
+    """
+    headers, lines = (
+        read_csv(spark, path, schema, missing=MISSING_VALUES, multi_line=True)
+        for path, schema in ((headers_path, schemas.ORDER_HEADERS), (lines_path, schemas.ORDER_LINES))
+    )
+    return FirstLoad.from_raw(headers, lines).natural_fact.select(
+        "order_id", "order_date", *star.CUSTOMER_KEY, *star.PRODUCT_KEY, "quantity", "amount", "profit"
+    )
+
+
 def dim_customers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension of a first full load, ids in natural-key order."""
     return FirstLoad.from_folder(spark, data_dir).dim_customers

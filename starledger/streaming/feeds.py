@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,9 @@ from starledger.operators import reports, star
 from starledger.operators.keys import null_safe_join
 from starledger.sources.feeds import conform_csv
 
+# Microseconds of a day, and how far out of landing order files may arrive where state is bounded.
+DAY = 86_400_000_000
+LATENESS = "1 day"
 RECORD = ("order_id", "order_date", "customer_name", "state", "city")
 
 
@@ -109,11 +112,48 @@ def header_line_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return h.join(l, "order_id")
 
 
+def _since_epoch(landed_at: str) -> Column:
+    """Microseconds of a timestamp without time zone, whatever zone the session has."""
+    seconds = F.hour(landed_at) * 3600 + F.minute(landed_at) * 60 + F.date_part(F.lit("SECOND"), F.col(landed_at))
+    return F.unix_date(F.to_date(landed_at)).cast("long") * DAY + (seconds * 1_000_000).cast("long")
+
+
+def pairs_within(days_before: int, days_after: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A stream-stream join like :func:`header_line_pairs` for lines that land near their header.
+
+    A line joins if it landed at most ``days_before`` days before the header row
+    and ``days_after`` days after it, bounds included, a day being 24 hours. Both
+    streams carry a watermark, so state past these delays is let go. Files
+    may arrive up to ``LATENESS`` out of landing order.
+    """
+
+    def join(headers: DataFrame, lines: DataFrame) -> DataFrame:
+        h = _kept_headers(headers).withColumn("header_at", _since_epoch("landed_at")).drop("landed_at")
+        l = lines.where(F.col("order_id").isNotNull()).withColumn("line_at", _since_epoch("landed_at")).drop("landed_at")
+        h = h.withColumn("header_time", F.timestamp_micros("header_at")).withWatermark("header_time", LATENESS)
+        l = l.withColumn("line_time", F.timestamp_micros("line_at")).withWatermark("line_time", LATENESS)
+        # Time zones can stretch a calendar day, so state is kept a day longer than the exact bounds need.
+        state = F.expr(
+            f"line_time >= header_time - INTERVAL {days_before + 1} DAYS"
+            f" AND line_time <= header_time + INTERVAL {days_after + 1} DAYS"
+        )
+        near = (F.col("line_at") - F.col("header_at")).between(-days_before * DAY, days_after * DAY)
+        joined = h.join(l.withColumnRenamed("order_id", "line_order"), (F.col("order_id") == F.col("line_order")) & state & near)
+        return joined.select("order_id", "order_date", *star.CUSTOMER_KEY, *star.PRODUCT_KEY, "quantity", "amount", "profit")
+
+    return join
+
+
 def ingest_pairs(
-    spark: SparkSession, headers_path: str, lines_path: str, paths: StreamPaths, files_per_trigger: int | None = None
+    spark: SparkSession,
+    headers_path: str,
+    lines_path: str,
+    paths: StreamPaths,
+    files_per_trigger: int | None = None,
+    join: Callable[[DataFrame, DataFrame], DataFrame] = header_line_pairs,
 ) -> DataFrame:
     """Continuously append (header, line) pairs with natural keys to a file table; return it."""
-    pairs = header_line_pairs(
+    pairs = join(
         read_header_stream(spark, headers_path, files_per_trigger),
         read_line_stream(spark, lines_path, files_per_trigger),
     )

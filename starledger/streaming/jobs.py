@@ -1,9 +1,10 @@
 """Streaming jobs over a data folder: each runs its streams to completion and returns the result.
 
-Each function takes ``(spark, data_dir)``, keeps its checkpoints and outputs
-in a fresh folder under the session's shared checkpoint folder, consumes
-every available file with ``availableNow`` triggers and returns the final
-table.
+Each function takes ``(spark, data_dir)``, consumes every available file with
+``availableNow`` triggers and returns the final table. Checkpoints and outputs
+lie in the folder ``root``; a later call with the same folder goes on where
+the last one stopped. Without it, a fresh folder under the session's shared
+checkpoint folder is used.
 """
 
 from __future__ import annotations
@@ -33,14 +34,14 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_SETTING, ROCKSDB_PROVIDER)
 
 
-def _paths(spark: SparkSession, label: str) -> feeds.StreamPaths:
+def _paths(spark: SparkSession, label: str, root: str | None) -> feeds.StreamPaths:
     prefer_rocksdb_state(spark)
-    return feeds.StreamPaths(scratch_path(spark, label))
+    return feeds.StreamPaths(root or scratch_path(spark, label))
 
 
-def stream_order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both feeds into the line-grain fact; ids from dimensions over the whole input."""
-    paths = _paths(spark, "stream-ingest")
+    paths = _paths(spark, "stream-ingest", root)
     pairs = feeds.ingest_pairs(
         spark, table_path(data_dir, "order_headers"), table_path(data_dir, "order_lines"), paths
     )
@@ -48,38 +49,53 @@ def stream_order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.resolve_pair_keys(pairs, load.dim_customers, load.dim_products)
 
 
-def stream_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+# Landing delays that the bounded ingest allows between a header and its lines, in days.
+LINE_BEFORE, LINE_AFTER = 30, 200
+
+
+def stream_order_ingest_bounded_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream both feeds into fact lines with natural keys, joining only lines that land near their header."""
+    return feeds.ingest_pairs(
+        spark,
+        table_path(data_dir, "order_headers"),
+        table_path(data_dir, "order_lines"),
+        _paths(spark, "stream-ingest-bounded", root),
+        join=feeds.pairs_within(LINE_BEFORE, LINE_AFTER),
+    )
+
+
+def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly revenue kept current while both feeds stream in."""
     return feeds.stream_monthly_revenue(
         spark,
         table_path(data_dir, "order_headers"),
         table_path(data_dir, "order_lines"),
-        _paths(spark, "stream-monthly"),
+        _paths(spark, "stream-monthly", root),
     )
 
 
-def stream_new_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_customers_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Buyers not yet stored as customer members, detected as headers stream in."""
     return feeds.stream_new_customers(
         spark,
         table_path(data_dir, "order_headers"),
         RawInputs.from_folder(spark, data_dir).customer_keys,
-        _paths(spark, "stream-new-customers"),
+        _paths(spark, "stream-new-customers", root),
     )
 
 
-def stream_quality_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_counters_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running data-quality counters over both feeds."""
     return feeds.stream_quality_counters(
         spark,
         table_path(data_dir, "order_headers"),
         table_path(data_dir, "order_lines"),
-        _paths(spark, "stream-counters"),
+        _paths(spark, "stream-counters", root),
     )
 
 
-def stream_dedupe_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_headers_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct header record once, with its first landing time."""
     return feeds.stream_dedupe_headers(
-        spark, table_path(data_dir, "order_headers"), _paths(spark, "stream-dedupe")
+        spark, table_path(data_dir, "order_headers"), _paths(spark, "stream-dedupe", root)
     )
