@@ -625,3 +625,89 @@ t AS (SELECT *, {calendar_label('month_label')} AS cal, {FIRST_NUMBER_SQL} AS fn
 SELECT CAST(CASE WHEN cal IS NOT NULL THEN year(cal) WHEN fn IS NOT NULL THEN (SELECT yr FROM modal) END AS INT) AS year,
        CAST(coalesce(month(cal), fn) AS INT) AS month, category, target
 FROM t"""
+
+TRANSFORM_STAR_SQL = f"""WITH {LENIENT_FILL_CTES},
+headers AS (SELECT *, coalesce(parsed, (SELECT d FROM fill)) AS filled FROM lenient),
+customers AS (
+  SELECT row_number() OVER (ORDER BY customer_name NULLS FIRST, state NULLS FIRST, city NULLS FIRST) AS customer_id, *
+  FROM (SELECT DISTINCT customer_name, state, city FROM headers)),
+products AS (
+  SELECT row_number() OVER (ORDER BY category NULLS FIRST, sub_category NULLS FIRST) AS product_id, *
+  FROM (SELECT DISTINCT category, sub_category FROM order_lines))
+SELECT h.order_id, h.filled AS order_date, year(h.filled) AS year, month(h.filled) AS month,
+  c.customer_id, c.customer_name, c.state, c.city, p.product_id, p.category, p.sub_category, l.quantity, l.amount, l.profit
+FROM headers h JOIN order_lines l USING (order_id)
+JOIN customers c ON (h.customer_name, h.state, h.city) IS NOT DISTINCT FROM (c.customer_name, c.state, c.city)
+JOIN products p ON (l.category, l.sub_category) IS NOT DISTINCT FROM (p.category, p.sub_category)"""
+
+NATURAL_FACT_CTE = """by_key AS (
+  SELECT k.order_id, k.order_date, k.customer_name, k.state, k.city, l.category, l.sub_category,
+    l.quantity, l.amount, l.profit, k.landed_at AS header_at, l.landed_at AS line_at
+  FROM kept k JOIN order_lines l USING (order_id))"""
+NATURAL_FACT_SQL = f"""WITH {FIRST_LOAD_CTES}, {NATURAL_FACT_CTE}
+SELECT * EXCLUDE (header_at, line_at) FROM by_key"""
+LINES_NEAR_HEADERS_SQL = f"""{NATURAL_FACT_SQL}
+WHERE line_at BETWEEN header_at - INTERVAL 720 HOURS AND header_at + INTERVAL 4800 HOURS"""
+
+MISSED_LINES_SQL = f"""WITH {FIRST_LOAD_CTES},
+days AS (SELECT CAST(landed_at AS DATE) AS day, max(order_date) AS latest FROM parsed GROUP BY 1),
+marks AS (
+  SELECT day, greatest(DATE '1900-01-01', coalesce(max(latest) OVER (
+    ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), DATE '1900-01-01')) AS mark
+  FROM days),
+fates AS (
+  SELECT k.order_id, k.order_date, c.customer_id, p.product_id, l.quantity, l.amount, l.profit,
+    CASE WHEN k.order_date <= m.mark THEN 'late_order'
+         WHEN CAST(l.landed_at AS DATE) > CAST(k.landed_at AS DATE) THEN 'late_line' END AS reason
+  FROM kept k JOIN marks m ON m.day = CAST(k.landed_at AS DATE)
+  JOIN order_lines l USING (order_id)
+  JOIN dim_customers c ON (k.customer_name, k.state, k.city) IS NOT DISTINCT FROM (c.customer_name, c.state, c.city)
+  JOIN dim_products p ON (l.category, l.sub_category) IS NOT DISTINCT FROM (p.category, p.sub_category))
+SELECT * FROM fates WHERE reason IS NOT NULL"""
+
+MONTH_FOLDERS_SQL = f"""WITH {FIRST_LOAD_CTES}, {WATERMARK_CTE}
+SELECT year(order_date) AS year, month(order_date) AS month, count(*) AS lines,
+  coalesce(sum(amount), 0) AS revenue, bool_or(order_date > (SELECT w FROM wm)) AS replaced
+FROM fact GROUP BY ALL"""
+
+LIVE_RANKING_SQL = f"""WITH {FIRST_LOAD_CTES}, {WATERMARK_CTE},
+early AS (
+  SELECT * FROM fact WHERE order_date <= (SELECT w FROM wm) AND amount > 0 AND profit >= -2 * amount
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date, amount DESC, profit DESC) = 1)
+SELECT 'before' AS load_state, order_date, amount, row_number() OVER (ORDER BY amount DESC, order_id) AS revenue_rank
+FROM early
+UNION ALL
+SELECT 'after', order_date, amount, row_number() OVER (ORDER BY amount DESC, order_id) FROM stg"""
+
+MERGED_CUSTOMERS_SQL = f"""WITH {FIRST_LOAD_CTES},
+merges AS (
+  SELECT customer_id, CASE WHEN customer_name IS NULL OR state IS NULL OR city IS NULL THEN customer_id
+    ELSE min(customer_id) OVER (PARTITION BY state, city, lower(regexp_replace(
+      nfc_normalize(customer_name), '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g'))) END AS kept_id
+  FROM dim_customers),
+sizes AS (SELECT kept_id, count(*) AS members FROM merges GROUP BY 1),
+sales AS (
+  SELECT kept_id, count(*) AS lines, sum(profit) AS total_profit FROM fact JOIN merges USING (customer_id) GROUP BY 1)
+SELECT d.customer_id, customer_name, state, city, members, coalesce(lines, 0) AS lines, total_profit
+FROM sizes JOIN dim_customers d ON d.customer_id = kept_id LEFT JOIN sales USING (kept_id)"""
+
+CUSTOMER_RETENTION_SQL = f"""WITH {FIRST_LOAD_CTES},
+monthly AS (SELECT customer_id, date_trunc('month', order_date) AS month, sum(amount) AS revenue FROM fact GROUP BY ALL),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM monthly GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, datediff('month', cohort_month, month) AS months_since, cohort_size,
+  count(*) AS active_customers, coalesce(sum(revenue), 0) AS revenue
+FROM monthly JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {FIRST_LOAD_CTES},
+items AS (SELECT DISTINCT order_id, product_id FROM fact),
+sizes AS (SELECT product_id, count(*) AS n FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS a, b.product_id AS b, count(*) AS n
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT a AS product_a, x.category AS category_a, x.sub_category AS sub_category_a,
+  b AS product_b, y.category AS category_b, y.sub_category AS sub_category_b,
+  s.n AS orders_a, t.n AS orders_b, p.n AS orders_both,
+  p.n * (SELECT count(DISTINCT order_id) FROM fact) / (CAST(s.n AS DOUBLE) * t.n) AS lift
+FROM pairs p JOIN dim_products x ON x.product_id = a JOIN dim_products y ON y.product_id = b
+JOIN sizes s ON s.product_id = a JOIN sizes t ON t.product_id = b"""

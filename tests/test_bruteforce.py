@@ -217,9 +217,7 @@ def test_target_vs_actual(spark, odd_dir, odd):
     for h in kept:
         d = strict(h["order_date"])
         for l in lines_by_order.get(h["order_id"], []):
-            if l["category"] is None:
-                continue
-            key = (d.year, d.month, l["category"].strip().lower())
+            key = (d.year, d.month, l["category"] and l["category"].strip().lower())
             rev, n = actual.get(key, (Decimal(0), 0))
             actual[key] = (rev + (l["amount"] or 0), n + 1)
     years = Counter(strict(h["order_date"]).year for h in odd["order_headers"] if strict(h["order_date"]) is not None)
@@ -229,9 +227,7 @@ def test_target_vs_actual(spark, odd_dir, odd):
         cal = calendar_label(t["month_label"])
         month = cal[1] if cal else first_number(t["month_label"])
         year = cal[0] if cal else (modal if month is not None else None)
-        if year is None or month is None or not 1 <= month <= 12 or t["category"] is None:
-            continue
-        key = (year, month, t["category"].strip().lower())
+        key = (year, month, t["category"] and t["category"].strip().lower())
         goals.setdefault(key, set())
         if t["target"] is not None:
             goals[key].add(t["target"])

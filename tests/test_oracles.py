@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from starledger.plans import feed_audits, first_load, loads
+from starledger.plans import backfill, feed_audits, first_load, insights, loads, publishing, transform
 from starledger.plans import oracle_sql as sql
 
 CASES = [
@@ -51,6 +51,13 @@ CASES = [
     (first_load.check_foreign_keys_report, sql.CHECK_FOREIGN_KEYS_SQL),
     (first_load.staging_rejects_report, sql.STAGING_REJECTS_SQL),
     (first_load.quality_gate_report, sql.QUALITY_GATE_SQL),
+    (transform.transformed_orders, sql.TRANSFORM_STAR_SQL),
+    (publishing.live_ranking_job, sql.LIVE_RANKING_SQL),
+    (publishing.publish_month_folders_job, sql.MONTH_FOLDERS_SQL),
+    (backfill.backfill_job, sql.MISSED_LINES_SQL),
+    (insights.merge_customer_spellings, sql.MERGED_CUSTOMERS_SQL),
+    (insights.customer_retention_report, sql.CUSTOMER_RETENTION_SQL),
+    (insights.products_bought_together_report, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (feed_audits.ingest_order_headers_job, sql.INGEST_ORDER_HEADERS_SQL),
     (feed_audits.ingest_order_lines_job, sql.INGEST_ORDER_LINES_SQL),
     (feed_audits.product_spelling_variants_report, sql.PRODUCT_SPELLING_VARIANTS_SQL),
