@@ -186,6 +186,12 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is determined with at least this probability, unchanged."""
-    found = language_of(docs, train(docs.filter(~held_out(F.col("doc_id")))))
+    """The rows of ``docs`` whose language is determined with at least this probability, unchanged.
+
+    Without labelled texts no language is known, and all rows stay.
+    """
+    model = train(docs.filter(~held_out(F.col("doc_id"))))
+    if model is None:
+        return docs
+    found = language_of(docs, model)
     return docs.filter(found["score"] >= least_score)

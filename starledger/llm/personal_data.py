@@ -19,6 +19,7 @@ gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -90,13 +91,27 @@ def find_values(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def covered(found: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that values cover, in order and without overlaps."""
+    starts, ends = [], []
+    for _, start, end in sorted(found, key=lambda f: f[1:]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def nearby_terms(text: str, found: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, str, int, int]]:
     """(value, surrounding, term, start, end) of each word close to a value and outside all values."""
+    starts, ends = covered(found)
     for kind, start, end in found:
         low, high = max(0, start - NEARBY), end + NEARBY
         surrounding = crc32((text[low:start] + "\0" + text[end:high]).encode("utf-8", "replace"))
         for word in WORD.finditer(text, low, high):
-            if all(word.end() <= a or b <= word.start() for _, a, b in found if a < high and low < b):
+            before = bisect_left(starts, word.end()) - 1  # the last stretch that starts before the word ends
+            if before < 0 or ends[before] <= word.start():
                 yield f"{kind}:{text[start:end]}", surrounding, word[0].lower(), *word.span()
 
 

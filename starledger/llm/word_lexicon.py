@@ -160,7 +160,8 @@ class WordCodec:
 
     def merge(self, word: str) -> list[int]:
         """Exact ids of one word, by the tokenizer's merges."""
-        symbols = word if word.isascii() else "".join(s for s, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
+        plain = word.isascii() and word.isprintable() and " " not in word  # such characters stand for themselves
+        symbols = word if plain else "".join(s for s, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
         return [token.id for token in self.tokenizer.model.tokenize(symbols)]
 
     def learn(self, words: set[str]) -> None:
