@@ -2,11 +2,11 @@
 
 Two texts are linked if their sets of five-word shingles have a Jaccard
 similarity of 0.8 or more. All n-grams have one global order, the rare ones
-first, and is cut into vertical fragments. Linked texts have more than a tenth
-of their n-grams in common within the first third of both, so that fragment
-alone tells which texts can have a partner. For pairs of those, the overlap is
-counted fragment by fragment and summed, so a very long text is never compared
-in one piece.
+first. Linked texts have more than a tenth of their n-grams in common within the
+first third of both, so that part alone tells which texts can have a partner.
+For pairs of those, the n-grams are cut into vertical fragments by their hashes;
+the overlap is counted fragment by fragment and summed, so a very long text is
+never compared in one piece.
 
 Equal sets are one node from the start. A group of texts with a common n-gram
 isn't expanded into all its pairs: each text is compared with the group's most
@@ -145,9 +145,9 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(docs: DataFrame, sets: DataFrame, common: Broadcast) -> DataFrame:
-    """``gram, node, size, sketch, typical, alone, last``: leading n-grams that different sets share.
+    """``gram, rank, node, size, sketch, typical, alone, last``: leading n-grams that different sets share.
 
-    ``typical`` is the shared part of the set. ``last`` is its last shared
+    ``rank`` is the n-gram's place in the set, from 0. ``typical`` is the shared part of the set. ``last`` is its last shared
     n-gram in the global order, and ``alone`` counts the unshared ones before it.
     """
 
@@ -186,7 +186,8 @@ def _candidates(docs: DataFrame, sets: DataFrame, common: Broadcast) -> DataFram
     nodes = nodes.join(sizes, "node").filter("n * 10 > size").select(
         "node", "size", "sketch", (F.col("n") / F.col("size")).alias("typical"), (F.col("rank") + 1 - F.col("n")).alias("alone"), "last"
     )
-    return write_and_read(stored.select("gram", "node").join(nodes, "node"), "candidates")[0]
+    ranked = stored.select("gram", "node", F.col("place").bitwiseAND((1 << 24) - 1).alias("rank"))
+    return write_and_read(ranked.join(nodes, "node"), "candidates")[0]
 
 
 def _fragments(docs: DataFrame, sets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -257,12 +258,18 @@ def _neighbours(candidates: DataFrame) -> DataFrame:
 
 
 def _across(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs with a common n-gram whose nodes are in different components and can be similar."""
-    placed = candidates.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    """All pairs with a common n-gram whose nodes are in different components and can be similar.
+
+    The first common n-gram of a similar pair lies in the first fifth of both sets, as
+    the rest of either must hold the whole overlap. Rare n-grams come first, so a set with
+    enough text of its own has none there that others share, and leaves before any pair is made.
+    """
+    prefixes = candidates.filter(F.col("rank") * 100 <= F.col("size") * (100 - SIMILAR))
+    placed = prefixes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     counts = placed.groupBy("gram", "root").count()
     # Every such pair has a node outside the largest component of the group.
     largest = counts.groupBy("gram").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
-    info = ("node", "size", "sketch", "root", "alone", "last")
+    info = ("node", "size", "rank", "sketch", "root", "alone", "last")
     mixed = placed.join(largest.filter("n > 1"), "gram")
     minor = mixed.filter("root != main").select("gram", *[F.col(c).alias(f"{c}_2") for c in info])
     # What the set whose shared n-grams end first has alone up to there, the other set can't have.
@@ -270,6 +277,9 @@ def _across(candidates: DataFrame, components: DataFrame) -> DataFrame:
     own = F.when(first, F.col("size")).otherwise(F.col("size_2")) - F.when(first, F.col("alone")).otherwise(F.col("alone_2"))
     total = F.col("size") + F.col("size_2")
     possible = own * (100 + SIMILAR) >= total * SIMILAR
+    # Nor can the overlap exceed what follows the first common n-gram; at later ones, this need not hold.
+    following = F.least(F.col("size") - F.col("rank"), F.col("size_2") - F.col("rank_2"))
+    possible &= following * (100 + SIMILAR) >= total * SIMILAR
     bits = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_2")[i])) for i in range(SKETCH)]
     possible &= sum(bits[1:], bits[0]) * (100 + SIMILAR) <= total * (100 - SIMILAR)
     pairs = mixed.join(minor, "gram").filter("root != root_2").filter(_fit(F.col("size"), F.col("size_2")) & possible)
