@@ -1,12 +1,18 @@
 """Fingerprints that show what changed: invertible Bloom lookup sketches.
 
-A text is cut into paragraphs, and long paragraphs after their first sentence.
+A text is cut into paragraphs, and each paragraph after its first sentence.
 Each part's digest is added to three cells of a small table; a cell keeps a
 count, the digests and their check sums, combined by exclusive or. Subtracting
 two tables cancels all common parts. What is left is peeled: a cell with one
 digest gives it away, which frees others. So two versions of a long document
-are compared through a few cells. If peeling gets stuck, because the texts
-differ in more parts than fit, both tables are built larger and it is repeated.
+are compared through a few cells, even when only their fingerprints were kept
+(:func:`changed_parts`).
+
+If peeling gets stuck, because the texts differ in more parts than fit, a
+larger table is built. It is made of blocks: a hash sends each digest to one of
+them, and a block takes a few digests whatever the length of the texts, so time
+grows with the number of parts. A block that gets stuck is built anew with four
+times the cells, until it can be peeled.
 
 The likeness of two texts is the number of parts they share over the number of
 different parts in both.
@@ -28,8 +34,12 @@ from pyspark.sql.window import Window
 CELLS = 4
 #: Peeling rounds; each frees every cell that holds one digest.
 ROUNDS = 12
-#: How often a table is built anew, twice as large each time.
-RETRIES = 3
+#: Digests that a block of a larger table takes on average.
+PER_BLOCK = 4
+#: Cells in each sub-table of a block, tried in turn. Two digests share all their
+#: cells of the largest with a probability of 2**-48; only then would all digests
+#: of their block count as different.
+BLOCK_CELLS = [4**power for power in range(1, 9)]
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,103 +54,132 @@ def part_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _cell(digest: Column, table: int | Column, cells: Column) -> Column:
-    """The cell of ``digest`` in one of the three sub-tables."""
-    return F.pmod(F.xxhash64(digest, F.lit(table) if isinstance(table, int) else table), cells)
+def signed(digests: Column, sign: int) -> Column:
+    """Digests to be added to a table (1) or taken from it (-1)."""
+    return F.transform(digests, lambda d: F.struct(F.lit(sign).alias("n"), d.alias("d")))
 
 
 def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit("check"))
 
 
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
+def _combined(a: Column, b: Column, sign: int) -> Column:
+    """Cell ``a`` with the content of ``b`` added or taken away."""
+    return F.struct(
+        (a["n"] + sign * b["n"]).alias("n"), a["d"].bitwiseXOR(b["d"]).alias("d"), a["k"].bitwiseXOR(b["k"]).alias("k")
+    )
 
 
-def sketch(digests: Column, cells: Column) -> Column:
+def sketch(entries: Column, cells: Column) -> Column:
     """Three sub-tables of ``cells`` cells each: structs of count, digests and check sums."""
-
-    def sub_table(table: int) -> Column:
-        # (digest, cell) once, so that each digest is hashed once per sub-table.
-        placed = F.transform(digests, lambda d: F.struct(d.alias("d"), _cell(d, table, cells).alias("c")))
-        return let(
-            placed,
-            lambda all_placed: F.transform(
-                F.sequence(F.lit(0).cast("long"), cells.cast("long") - 1),
-                lambda i: let(
-                    F.transform(F.filter(all_placed, lambda p: p["c"] == i), lambda p: p["d"]),
-                    lambda own: F.struct(
-                        F.size(own).alias("n"), _xor(own).alias("d"), _xor(F.transform(own, _check)).alias("k")
-                    ),
-                ),
+    none = F.lit(0).cast("long")
+    placed = F.transform(
+        entries,
+        lambda e: F.struct(
+            e["n"].alias("n"),
+            e["d"].alias("d"),
+            _check(e["d"]).alias("k"),
+            F.array(*[F.pmod(F.xxhash64(e["d"], F.lit(t)), cells) + t * cells for t in range(3)]).alias("at"),
+        ),
+    )
+    return let(
+        placed,
+        lambda all_placed: F.transform(
+            F.sequence(none, 3 * cells - 1),
+            lambda i: F.aggregate(
+                all_placed,
+                F.struct(F.lit(0).alias("n"), none.alias("d"), none.alias("k")),
+                lambda cell, e: F.when(F.array_contains(e["at"], i), _combined(cell, e, 1)).otherwise(cell),
             ),
-        )
+        ),
+    )
 
-    return F.concat(*[sub_table(t) for t in range(3)])
 
+def subtract(ours: Column, theirs: Column) -> Column:
+    """The table of what only one of two tables holds; counts of their digests are negative."""
+    return F.zip_with(ours, theirs, lambda a, b: _combined(a, b, -1))
 
-def differing(ours: Column, theirs: Column, cells: Column) -> Column:
-    """How many digests only one of two sketches holds, by subtraction and peeling; null if it gets stuck."""
-    left = F.zip_with(
-        ours,
-        theirs,
-        lambda a, b: F.struct(
-            (a["n"] - b["n"]).alias("n"), a["d"].bitwiseXOR(b["d"]).alias("d"), a["k"].bitwiseXOR(b["k"]).alias("k")
-        ),
-    )
 
-    def peel(state: Column, _: Column) -> Column:
+def peel(table: Column, cells: Column) -> Column:
+    """The digests in a subtracted table; null if it gets stuck."""
+
+    def free(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["d"]) == c["k"]))
-        placed = F.transform(
+        return let(
             F.array_distinct(single),
-            lambda c: F.struct(
-                c["n"].alias("n"),
-                c["d"].alias("d"),
-                c["k"].alias("k"),
-                F.array(*[_cell(c["d"], t, cells) + t * cells for t in range(3)]).alias("at"),
+            lambda found: F.struct(
+                F.when(F.size(found) == 0, state["cells"])
+                .otherwise(subtract(state["cells"], sketch(found, cells)))
+                .alias("cells"),
+                F.concat(state["found"], F.transform(found, lambda c: c["d"])).alias("found"),
+                (F.size(found) > 0).alias("going"),
             ),
         )
 
-        def without(found: Column) -> Column:
-            def cleared(cell: Column, i: Column) -> Column:
-                return F.aggregate(
-                    F.filter(found, lambda f: F.array_contains(f["at"], i.cast("long"))),
-                    cell,
-                    lambda c, f: F.struct(
-                        (c["n"] - f["n"]).alias("n"),
-                        c["d"].bitwiseXOR(f["d"]).alias("d"),
-                        c["k"].bitwiseXOR(f["k"]).alias("k"),
-                    ),
-                )
-
-            return F.when(F.size(found) == 0, state).otherwise(
-                F.struct(F.transform(state["cells"], cleared).alias("cells"), (state["n"] + F.size(found)).alias("n"))
-            )
-
-        return let(placed, without)
-
-    start = F.struct(left.alias("cells"), F.lit(0).alias("n"))
-    peeled = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
-    return let(
-        peeled, lambda p: F.when(~F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["d"] != 0)), p["n"])
+    start = F.struct(table.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(True).alias("going"))
+    peeled = F.aggregate(
+        F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda s, i: F.when(s["going"], free(s, i)).otherwise(s)
     )
+    left = lambda c: (c["n"] != 0) | (c["d"] != 0) | (c["k"] != 0)
+    return let(peeled, lambda p: F.when(~F.exists(p["cells"], left), p["found"]))
+
+
+def peel_in_blocks(ours: Column, theirs: Column) -> Column:
+    """The digests that only one of two texts has, through a table of blocks that fits any number of them."""
+    entries = F.concat(signed(ours, 1), signed(theirs, -1))
+    blocks = F.ceil((F.size(ours) + F.size(theirs)) / PER_BLOCK)
+    block = lambda e: F.pmod(F.xxhash64(e["d"], F.lit("block")), blocks)
+    placed = F.sort_array(F.transform(entries, lambda e: F.struct(block(e).alias("b"), e["n"].alias("n"), e["d"].alias("d"))))
+
+    def content(own: Column) -> Column:
+        tried = F.aggregate(
+            F.array(*[F.lit(cells).cast("long") for cells in BLOCK_CELLS]),
+            F.lit(None).cast("array<bigint>"),
+            lambda done, cells: F.coalesce(done, peel(sketch(own, cells), cells)),
+        )
+        return F.coalesce(tried, F.transform(own, lambda e: e["d"]))
+
+    def each_block(sorted_entries: Column) -> Column:
+        begins = lambda e, i: F.when((i == 0) | (e["b"] != F.get(sorted_entries, i - 1)["b"]), i)
+        starts = F.array_compact(F.transform(sorted_entries, begins))
+        end = lambda at, j: F.coalesce(F.get(at, j + 1), F.size(sorted_entries))
+        return let(
+            starts,
+            lambda at: F.transform(
+                at, lambda start, j: let(F.slice(sorted_entries, start + 1, end(at, j) - start), content)
+            ),
+        )
+
+    return F.flatten(let(placed, each_block))
 
 
 def likeness(ours: Column, theirs: Column, our_sketch: Column, their_sketch: Column) -> Column:
     """Shared over different parts of two texts, from their sketches; larger ones are built on failure."""
     both = F.size(ours) + F.size(theirs)
-    tries = [differing(our_sketch, their_sketch, F.lit(CELLS).cast("long"))]
-    for retry in range(RETRIES):
-        cells = ((both / 2 + CELLS) * 2**retry).cast("long")
-        tries.append(differing(sketch(ours, cells), sketch(theirs, cells), cells))
-    # The sets themselves decide should every table get stuck.
-    tries.append(F.size(F.array_except(ours, theirs)) + F.size(F.array_except(theirs, ours)))
-    return let(F.coalesce(*tries), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+    small = F.lit(CELLS).cast("long")
+    different = F.coalesce(peel(subtract(our_sketch, their_sketch), small), peel_in_blocks(ours, theirs))
+    return let(F.size(different), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
 
 
 def as_text(cells: Column) -> Column:
-    """A sketch in hexadecimal: count and digests of each cell."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["d"]))), "-")
+    """A sketch in hexadecimal: count, digests and check sums of each cell."""
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["d"]), F.hex(c["k"]))), "-")
+
+
+def from_text(fingerprint: Column) -> Column:
+    """The sketch that :func:`as_text` wrote."""
+    number = lambda cell, i: F.conv(F.split(cell, r"\.")[i], 16, -10)
+    return F.transform(
+        F.split(fingerprint, "-"),
+        lambda c: F.struct(
+            number(c, 0).cast("int").alias("n"), number(c, 1).cast("long").alias("d"), number(c, 2).cast("long").alias("k")
+        ),
+    )
+
+
+def changed_parts(fingerprint: Column, other: Column) -> Column:
+    """Digests of the parts that only one of two texts has, from their stored fingerprints; null if too many."""
+    return peel(subtract(from_text(fingerprint), from_text(other)), F.lit(CELLS).cast("long"))
 
 
 def with_next_text(docs: DataFrame, pieces: int) -> DataFrame:
@@ -182,21 +221,25 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint each text and an edited version, and compare it with that version and with the next text."""
     pieces = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = with_next_text(docs, pieces).withColumn("edited_text", edited(F.col("text"), F.col("next_text")))
-    names = {"own": "text", "new": "edited_text", "next": "next_text"}
     digests = texts.select(
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        *[part_digests(F.col(text)).alias(name) for name, text in names.items()],
+        F.transform(F.array("text", "edited_text", "next_text"), part_digests).alias("parts"),
     )
     small = F.lit(CELLS).cast("long")
-    tables = digests.select("*", *[sketch(F.col(name), small).alias(f"{name}_cells") for name in names])
-    return tables.select(
+    tables = digests.withColumn("cells", F.transform("parts", lambda parts: sketch(signed(parts, 1), small)))
+    own = lambda column: F.col(column)[0]
+    alike = F.transform(
+        F.sequence(F.lit(1), F.lit(2)),
+        lambda i: likeness(own("parts"), F.col("parts")[i], own("cells"), F.col("cells")[i]),
+    )
+    return tables.withColumn("alike", alike).select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        as_text(F.col("own_cells")).alias("fingerprint"),
-        as_text(F.col("new_cells")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("new"), F.col("own_cells"), F.col("new_cells")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next"), F.col("own_cells"), F.col("next_cells")).alias("near_next"),
+        as_text(own("cells")).alias("fingerprint"),
+        as_text(F.col("cells")[1]).alias("edited_fingerprint"),
+        F.col("alike")[0].alias("near_edited"),
+        F.col("alike")[1].alias("near_next"),
     )

@@ -6,9 +6,10 @@ import os
 import random
 import time
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starledger.llm import language_id, personal_data, word_lexicon
+from starledger.llm import fingerprints, language_id, personal_data, word_lexicon
 
 
 def test_many_addresses_in_one_text():
@@ -43,3 +44,24 @@ def test_word_ids_of_random_characters(spark):
 def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(i, f"some text {i}", None) for i in range(20)], "doc_id long, text string, lang string")
     assert language_id.in_known_language(docs).count() == 20
+
+
+def test_fingerprints_of_a_text_with_many_lines(spark):
+    lines = [f"line {i} of the text" for i in range(100_000)]
+    changed = [line + " again" if i % 4 == 0 else line for i, line in enumerate(lines)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
+    start = time.monotonic()
+    first = fingerprints.compare_versions(docs).orderBy("doc_id").first()
+    assert first.near_next == 75_000 / 125_000
+    assert time.monotonic() - start < 90
+
+
+def test_stored_fingerprints_give_the_changed_parts(spark):
+    paragraphs = [f"paragraph number {i}" for i in range(500)]
+    newer = paragraphs[:200] + ["a new paragraph"] + paragraphs[201:]
+    docs = spark.createDataFrame([(1, "\n".join(paragraphs)), (2, "\n".join(newer))], "doc_id long, text string")
+    old, new = (r.fingerprint for r in fingerprints.compare_versions(docs).orderBy("doc_id").collect())
+    digests = spark.createDataFrame([(paragraphs[200],), ("a new paragraph",)], "part string").select(F.xxhash64("part"))
+    stored = spark.createDataFrame([(old, new)], "old string, new string")
+    found = stored.select(fingerprints.changed_parts(F.col("old"), F.col("new")).alias("parts")).first().parts
+    assert sorted(found) == sorted(r[0] for r in digests.collect())
