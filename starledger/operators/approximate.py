@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators import reports
 from starledger.operators.keys import broadcast_if_small
 from starledger.operators.quality import DUPLICATE_RATE_WARN_ABOVE
 
@@ -25,13 +26,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_monthly_unique_customers(dates: DataFrame, fact: DataFrame) -> DataFrame:
-    """Estimated distinct customers per (year, month) of the date dimension."""
-    per_day = fact.select(F.col("order_date").alias("_date"), "customer_id")
-    months = dates.select("date", "year", "month")
-    joined = months.join(per_day, F.col("date") == F.col("_date"), "left")
-    return joined.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("approx_customers")
-    )
+    """Estimated distinct customers per (year, month) of the date dimension.
+
+    Each task keeps one sketch per month; only sketches are shuffled.
+    """
+    return reports.facts_and_dates(dates, fact).groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    ).agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("approx_customers"))
 
 
 def approx_amount_quantiles(lines: DataFrame) -> DataFrame:

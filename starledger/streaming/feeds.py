@@ -197,22 +197,16 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)  # no batch has been written yet
 
 
-PAIR_PARTIALS = "order_date date, customer_name string, state string, city string, revenue decimal(20,2), lines bigint"
-DATES = "date date"
+DAY_TOTALS = "order_date date, customer_name string, state string, city string, amount decimal(20,2), lines bigint"
 
 
 def monthly_report_from_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Monthly revenue from the merged per-batch partial aggregates."""
-    partials = _read_batches(spark, paths.output("pair_partials"), PAIR_PARTIALS)
-    dates = _read_batches(spark, paths.output("dates"), DATES).distinct()
+    """Monthly revenue from the totals that the micro-batches stored."""
+    totals = _read_batches(spark, paths.output("day_totals"), DAY_TOTALS)
     # The natural key identifies a customer; a struct of it is never null,
-    # even when parts of the key are.
-    per_day = partials.groupBy(
-        F.col("order_date").alias("_date"), F.struct(*star.CUSTOMER_KEY).alias("customer_id")
-    ).agg(F.sum("revenue").alias("_revenue"), F.sum("lines").alias("_lines"))
-    dim = star.dim_date(dates.select(F.col("date").alias("order_date")))
-    joined = dim.join(per_day, F.col("date") == F.col("_date"), "left")
-    return reports.period_totals(joined, ["year", "month"])
+    # even when parts of the key are. Rows without lines only bring a date.
+    customer = F.when(F.col("lines") > 0, F.struct(*star.CUSTOMER_KEY))
+    return reports.period_totals(totals.withColumn("customer_id", customer), reports.MONTH)
 
 
 def stream_monthly_revenue(
@@ -220,9 +214,9 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the monthly revenue report current as headers and lines stream in.
 
-    The pair stream is reduced per micro-batch to (date, customer) partial
-    sums and the header stream to its distinct dates; after every micro-batch
-    the report is recomputed from those partials and overwritten.
+    One query carries the joined pairs and the dates of all headers. Each
+    micro-batch is reduced to totals per date and customer; then the report is
+    recomputed from all totals and overwritten, so it always covers what has arrived.
     """
     report_path = paths.output("monthly_revenue")
     refreshed: list[bool] = []
@@ -234,27 +228,22 @@ def stream_monthly_revenue(
     pairs = header_line_pairs(
         read_header_stream(spark, headers_path, files_per_trigger),
         read_line_stream(spark, lines_path, files_per_trigger),
+    ).select("order_date", *star.CUSTOMER_KEY, "amount", F.lit(1).alias("lines"))
+    no_pair = [F.lit(None).cast(pairs.schema[c].dataType).alias(c) for c in (*star.CUSTOMER_KEY, "amount")]
+    dates = _kept_headers(read_header_stream(spark, headers_path, files_per_trigger), require_id=False).select(
+        "order_date", *no_pair, F.lit(0).alias("lines")
     )
-    partial = _per_batch_writer(
-        paths.output("pair_partials"),
+    totals = _per_batch_writer(
+        paths.output("day_totals"),
         lambda b: b.groupBy("order_date", *star.CUSTOMER_KEY).agg(
-            F.sum("amount").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("lines")
+            F.sum("amount").cast("decimal(20,2)").alias("amount"), F.sum("lines").alias("lines")
         ),
         refresh,
     )
     _run(
-        pairs.writeStream.foreachBatch(partial)
-        .option("checkpointLocation", paths.checkpoint("monthly_pairs"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    dates = _kept_headers(read_header_stream(spark, headers_path, files_per_trigger), require_id=False).select(
-        F.col("order_date").alias("date")
-    )
-    dated = _per_batch_writer(paths.output("dates"), lambda b: b.distinct(), refresh)
-    _run(
-        dates.writeStream.foreachBatch(dated)
-        .option("checkpointLocation", paths.checkpoint("monthly_dates"))
+        pairs.unionAll(dates)
+        .writeStream.foreachBatch(totals)
+        .option("checkpointLocation", paths.checkpoint("day_totals"))
         .trigger(availableNow=True)
         .start()
     )

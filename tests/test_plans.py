@@ -41,6 +41,22 @@ def test_monthly_report_reads_only_needed_columns(spark, sf_small):
     assert lines and all("sub_category" not in s and "profit" not in s for s in lines)
 
 
+def test_revenue_reports_never_shuffle_facts_by_date(spark, sf_small):
+    from starledger.operators import approximate, reports
+
+    load = first_load.FirstLoad.from_folder(spark, sf_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (reports.monthly_revenue, approximate.approx_monthly_unique_customers):
+            text = plan_text(report(load.dim_date, reports.with_customer_key(load.natural_fact)))
+            shuffles = re.findall(r"hashpartitioning\(([^\n]*)", text)
+            by_date = [s for s in shuffles if s.startswith(("order_date", "_date", "date"))]
+            # Only the date dimension itself is made distinct by date.
+            assert len(by_date) <= 1 and "Join" in text and text.count("Join") == 1, report.__name__
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_header_line_join_is_shuffled(spark, sf_small):
     text = formatted(first_load.fact_orders_table(spark, sf_small))
     assert "SortMergeJoin" in text

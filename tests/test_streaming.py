@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -50,6 +51,29 @@ def test_monthly_revenue_stream_equals_batch(spark, odd_dir, split_feeds, tmp_pa
     assert _rows(streamed) == _rows(reports.monthly_revenue(load.dim_date, load.fact_orders))
 
 
+def test_monthly_revenue_is_right_after_every_micro_batch(spark, tmp_path):
+    """Made-up orders: the report covers what has arrived, and a second run goes on where the first stopped."""
+    from starledger import schemas
+
+    header = lambda order, date, name: (order, date, name, "S", "C", None)
+    line = lambda order, amount: (order, Decimal(amount), Decimal(1), 1, "Food", "Tea", None)
+    headers_dir, lines_dir = str(tmp_path / "headers"), str(tmp_path / "lines")
+    paths = feeds.StreamPaths(str(tmp_path / "state"))
+
+    def deliver(headers, lines):
+        spark.createDataFrame(headers, schemas.ORDER_HEADERS).coalesce(1).write.mode("append").parquet(headers_dir)
+        spark.createDataFrame(lines, schemas.ORDER_LINES).coalesce(1).write.mode("append").parquet(lines_dir)
+        report = feeds.stream_monthly_revenue(spark, headers_dir, lines_dir, paths)
+        return [(r.year, r.month, str(r.total_revenue), r.unique_customers, r.total_orders) for r in report.collect()]
+
+    first = deliver(
+        [header("A", "2018-03-01", None), header("B", "2018-03-02", "Bo")], [line("A", "5.00"), line("C", "7.00")]
+    )
+    assert first == [(2018, 3, "5.00", 1, 2)]
+    second = deliver([header("C", "2018-04-01", "Cy"), header("D", "2018-03-02", "Di")], [line("B", "2.50"), line("A", "1.00")])
+    assert second == [(2018, 4, "7.00", 1, 1), (2018, 3, "8.50", 2, 3)]
+
+
 def test_quality_counters_and_dedupe(spark, split_feeds, tmp_path):
     raw, headers_dir, lines_dir = split_feeds
     counters = feeds.stream_quality_counters(
