@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starledger.operators import audits, star
 from starledger.plans.inputs import RawInputs
 from starledger.session import scratch_path
+from starledger.sources.warehouse import Warehouse
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawInputs:
@@ -94,12 +95,14 @@ def conflicting_headers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.conflicting_headers(_raw(spark, data_dir).order_headers)
 
 
-def current_order_headers_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current header per order id, merged into a keyed table and read back."""
-    path = scratch_path(spark, "current-headers")
-    merged = audits.merge_current_headers(None, _raw(spark, data_dir).order_headers)
-    merged.repartition("order_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def current_order_headers_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Current header per order id, merged into the table that the warehouse at ``root`` keeps.
+
+    Without ``root``, the table starts empty in a fresh folder.
+    """
+    headers = _raw(spark, data_dir).order_headers
+    warehouse = Warehouse(spark, root or scratch_path(spark, "current-headers"))
+    return warehouse.merge_table("current_headers", lambda stored: audits.merge_current_headers(stored, headers))
 
 
 def dedupe_header_records_report(spark: SparkSession, data_dir: str) -> DataFrame:

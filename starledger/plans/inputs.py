@@ -7,14 +7,13 @@ scanned.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger import schemas
-from starledger.sources.feeds import read_feed
+from starledger.sources.feeds import matching_files, read_feed
 
 TABLE_SCHEMAS = {
     "order_headers": schemas.ORDER_HEADERS,
@@ -26,14 +25,11 @@ TABLE_SCHEMAS = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
-    """``<folder>/<name>.parquet``, or ``.csv`` when only a CSV file exists locally."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet``, or ``.csv`` when only a CSV file exists."""
     base = folder.rstrip("/")
-    parquet = f"{base}/{name}.parquet"
-    csv = f"{base}/{name}.csv"
-    if "://" not in base and not os.path.exists(parquet) and os.path.exists(csv):
-        return csv
-    return parquet
+    parquet, csv = f"{base}/{name}.parquet", f"{base}/{name}.csv"
+    return csv if not matching_files(spark, parquet) and matching_files(spark, csv) else parquet
 
 
 @dataclass
@@ -66,7 +62,7 @@ class RawInputs:
             return read_feed(self.spark, self.paths[name], TABLE_SCHEMAS[name])
         if self.folder is None:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
-        return read_feed(self.spark, table_path(self.folder, name), TABLE_SCHEMAS[name])
+        return read_feed(self.spark, table_path(self.spark, self.folder, name), TABLE_SCHEMAS[name])
 
     @cached_property
     def order_headers(self) -> DataFrame:

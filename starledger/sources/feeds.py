@@ -101,6 +101,13 @@ def read_csv(
     return conform_csv(raw, schema)
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """Paths that match ``pattern`` on whatever file system it names, and whether each is a file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [(status.getPath().toString(), status.isFile()) for status in found or []]
+
+
 def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a feed by file type: ``.csv`` as CSV, anything else as Parquet."""
     if path.lower().endswith(".csv"):

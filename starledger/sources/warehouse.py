@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starledger import schemas
+from starledger.sources.feeds import matching_files
 
 STAR_TABLES = {
     "dim_customers": schemas.DIM_CUSTOMERS,
@@ -202,6 +204,21 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
         return view
 
+    def merge_table(self, name: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Store ``merge(stored rows)`` as the next version of table ``name`` and return it.
+
+        ``merge`` gets None at first. A version counts once it is complete, so a merge that
+        stops half-way leaves the last one in place. Earlier versions are kept.
+        """
+        complete = matching_files(self.spark, f"{self.report_path(name)}/version=*/_SUCCESS")
+        written = matching_files(self.spark, f"{self.report_path(name)}/version=*")
+        number = lambda path: int(path.partition("/version=")[2].partition("/")[0])
+        last = max((number(path) for path, _ in complete), default=None)
+        stored = None if last is None else self.spark.read.parquet(f"{self.report_path(name)}/version={last}")
+        target = f"{self.report_path(name)}/version={max((number(path) for path, _ in written), default=0) + 1}"
+        merge(stored).write.parquet(target)
+        return self.spark.read.parquet(target)
+
     def create_snapshot(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as report ``name`` unless it already exists; return what is stored.
 

@@ -27,7 +27,7 @@ from starledger import schemas
 from starledger.functions.dates import parse_date_strict
 from starledger.operators import reports, star
 from starledger.operators.keys import null_safe_join
-from starledger.sources.feeds import conform_csv
+from starledger.sources.feeds import conform_csv, matching_files
 
 # Microseconds of a day, and how far out of landing order files may arrive where state is bounded.
 DAY = 86_400_000_000
@@ -61,17 +61,14 @@ def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder, name = path.rstrip("/"), None
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path.rstrip("/"))
-    is_csv = (name or "").lower().endswith(".csv") or (
-        name is None and "://" not in folder and os.path.isdir(folder)
-        and any(f.lower().endswith(".csv") for f in os.listdir(folder))
-    )
+    if any(is_file for _, is_file in matching_files(spark, path)):
+        folder, name = os.path.split(folder)
+    is_csv = name.lower().endswith(".csv") if name else bool(matching_files(spark, f"{folder}/*.[cC][sS][vV]"))
     if not is_csv:
         if name is not None:
             reader = reader.option("pathGlobFilter", name)
         return reader.schema(schema).parquet(folder)
-    options = {"header": True, "escape": '"', "pathGlobFilter": name or "*.csv"}
+    options = {"header": True, "escape": '"', "pathGlobFilter": name or "*.[cC][sS][vV]"}
     delivered = spark.read.options(**options).csv(folder).columns
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in delivered])
     # Without enforcement, a file whose header differs stops the stream instead of swapping columns.

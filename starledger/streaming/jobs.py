@@ -43,7 +43,7 @@ def stream_order_ingest_job(spark: SparkSession, data_dir: str, root: str | None
     """Stream both feeds into the line-grain fact; ids from dimensions over the whole input."""
     paths = _paths(spark, "stream-ingest", root)
     pairs = feeds.ingest_pairs(
-        spark, table_path(data_dir, "order_headers"), table_path(data_dir, "order_lines"), paths
+        spark, table_path(spark, data_dir, "order_headers"), table_path(spark, data_dir, "order_lines"), paths
     )
     load = FirstLoad.from_folder(spark, data_dir)
     return feeds.resolve_pair_keys(pairs, load.dim_customers, load.dim_products)
@@ -57,8 +57,8 @@ def stream_order_ingest_bounded_job(spark: SparkSession, data_dir: str, root: st
     """Stream both feeds into fact lines with natural keys, joining only lines that land near their header."""
     return feeds.ingest_pairs(
         spark,
-        table_path(data_dir, "order_headers"),
-        table_path(data_dir, "order_lines"),
+        table_path(spark, data_dir, "order_headers"),
+        table_path(spark, data_dir, "order_lines"),
         _paths(spark, "stream-ingest-bounded", root),
         join=feeds.pairs_within(LINE_BEFORE, LINE_AFTER),
     )
@@ -68,8 +68,8 @@ def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, root: str | N
     """Monthly revenue kept current while both feeds stream in."""
     return feeds.stream_monthly_revenue(
         spark,
-        table_path(data_dir, "order_headers"),
-        table_path(data_dir, "order_lines"),
+        table_path(spark, data_dir, "order_headers"),
+        table_path(spark, data_dir, "order_lines"),
         _paths(spark, "stream-monthly", root),
     )
 
@@ -78,7 +78,7 @@ def stream_new_customers_job(spark: SparkSession, data_dir: str, root: str | Non
     """Buyers not yet stored as customer members, detected as headers stream in."""
     return feeds.stream_new_customers(
         spark,
-        table_path(data_dir, "order_headers"),
+        table_path(spark, data_dir, "order_headers"),
         RawInputs.from_folder(spark, data_dir).customer_keys,
         _paths(spark, "stream-new-customers", root),
     )
@@ -88,8 +88,8 @@ def stream_quality_counters_job(spark: SparkSession, data_dir: str, root: str |
     """Running data-quality counters over both feeds."""
     return feeds.stream_quality_counters(
         spark,
-        table_path(data_dir, "order_headers"),
-        table_path(data_dir, "order_lines"),
+        table_path(spark, data_dir, "order_headers"),
+        table_path(spark, data_dir, "order_lines"),
         _paths(spark, "stream-counters", root),
     )
 
@@ -97,5 +97,5 @@ def stream_quality_counters_job(spark: SparkSession, data_dir: str, root: str |
 def stream_dedupe_headers_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct header record once, with its first landing time."""
     return feeds.stream_dedupe_headers(
-        spark, table_path(data_dir, "order_headers"), _paths(spark, "stream-dedupe", root)
+        spark, table_path(spark, data_dir, "order_headers"), _paths(spark, "stream-dedupe", root)
     )

@@ -70,3 +70,24 @@ def test_targets_and_revenue_without_category_or_month_are_reported(spark):
     assert sum(r["actual_revenue"] for r in rows) == 15
     assert sorted(r["target"] for r in rows if r["target"] is not None) == [3, 8]
     assert len(rows) == 3
+
+
+def test_header_corrections_merge_into_the_stored_table(spark, tmp_path):
+    """Made-up deliveries as CSV folders, named by URI: a correction wins, an older copy and a stopped merge change nothing."""
+    from starledger.plans.feed_audits import current_order_headers_table
+
+    def deliver(folder, *rows):
+        (tmp_path / folder).mkdir()
+        text = "Order ID,Order Date,CustomerName,State,City,landed_at\n" + "\n".join(rows) + "\n"
+        (tmp_path / folder / "order_headers.csv").write_text(text)
+        table = current_order_headers_table(spark, f"file://{tmp_path}/{folder}", f"file://{tmp_path}/store")
+        return sorted((r.order_id, r.city) for r in table.collect())
+
+    assert deliver("1", "A,01-04-2018,Al,S,Old,2018-04-02 00:00:00", "B,01-04-2018,Bo,S,B,2018-04-02 00:00:00") == [
+        ("A", "Old"), ("B", "B"),
+    ]
+    (tmp_path / "store" / "reports" / "current_headers" / "version=2").mkdir()
+    assert deliver("2", "A,01-04-2018,Al,S,New,2018-04-03 00:00:00") == [("A", "New"), ("B", "B")]
+    assert deliver("3", "A,01-04-2018,Al,S,Older,2018-04-01 00:00:00", "C,01-04-2018,Cy,S,C,2018-04-01 00:00:00") == [
+        ("A", "New"), ("B", "B"), ("C", "C"),
+    ]
