@@ -12,8 +12,11 @@ layout whose shape matches and whose value is a real date wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.functions.text import normalize_blanks, strip_white_space
 
@@ -94,14 +97,16 @@ def parse_date_lenient(c: Column | str) -> Column:
     return F.coalesce(*attempts)
 
 
-def coerce_date(c: Column | str, data_type: str) -> Column:
-    """Coerce a column to a date: dates pass, timestamps truncate, text is parsed leniently."""
+def coerce_date(
+    c: Column | str, data_type: T.DataType, parser: Callable[[Column], Column] = parse_date_lenient
+) -> Column:
+    """Coerce a column of ``data_type`` to a date: dates pass, timestamps lose their time, text is parsed."""
     col = _col(c)
-    if data_type == "date":
+    if isinstance(data_type, T.DateType):
         return col
-    if data_type.startswith("timestamp"):
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return F.to_date(col)
-    return parse_date_lenient(col)
+    return parser(col)
 
 
 __all__ = [

@@ -16,9 +16,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starledger.functions.dates import parse_date_lenient, parse_date_strict
+from starledger.functions.dates import coerce_date, parse_date_lenient, parse_date_strict
 from starledger.functions.labels import calendar_month_start, first_number
 from starledger.operators.keys import assign_ids, lookup
 
@@ -35,15 +34,13 @@ DEFAULT_FILL_DATE = dt.date(2018, 1, 1)
 def typed_headers(headers: DataFrame, parser=parse_date_strict) -> DataFrame:
     """Header rows with ``order_date`` parsed to a date and the raw text kept as ``order_date_text``.
 
-    Headers whose ``order_date`` is already a date pass through unchanged
-    (their text form is the ISO date).
+    An ``order_date`` that arrives as a date passes unchanged and a timestamp
+    loses its time of day; their text form is that of a cast to text.
     """
     renamed = headers.withColumnsRenamed({"order_date": "order_date_text"})
-    if isinstance(headers.schema["order_date"].dataType, T.DateType):
-        return renamed.withColumns(
-            {"order_date": F.col("order_date_text"), "order_date_text": F.col("order_date_text").cast("string")}
-        )
-    return renamed.withColumn("order_date", parser(F.col("order_date_text")))
+    text = F.col("order_date_text")
+    dated = coerce_date(text, headers.schema["order_date"].dataType, parser)
+    return renamed.withColumns({"order_date": dated, "order_date_text": text.cast("string")})
 
 
 def ntz_literal(value: dt.datetime) -> Column:

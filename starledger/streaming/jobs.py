@@ -9,6 +9,9 @@ checkpoint folder is used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.plans.first_load import FirstLoad
@@ -16,29 +19,37 @@ from starledger.plans.inputs import RawInputs, table_path
 from starledger.session import scratch_path
 from starledger.streaming import feeds
 
-
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider.
+def rocksdb_state(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run ``job`` with streaming state in RocksDB, unless the session chose a provider.
 
     The ingest join keeps every unmatched header and line in state; the
     default provider holds state in executor memory, RocksDB keeps it on
-    local disk with a bounded memory footprint. A query keeps the provider
-    recorded in its checkpoint, so this only affects new checkpoints.
+    local disk with a bounded memory footprint. The session's setting is as
+    before once the job's streams have ended.
     """
-    current = spark.conf.get(STATE_STORE_SETTING, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+        if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+            return job(spark, data_dir, root)
         spark.conf.set(STATE_STORE_SETTING, ROCKSDB_PROVIDER)
+        try:
+            return job(spark, data_dir, root)
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+    return run
 
 
 def _paths(spark: SparkSession, label: str, root: str | None) -> feeds.StreamPaths:
-    prefer_rocksdb_state(spark)
     return feeds.StreamPaths(root or scratch_path(spark, label))
 
 
+@rocksdb_state
 def stream_order_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both feeds into the line-grain fact; ids from dimensions over the whole input."""
     paths = _paths(spark, "stream-ingest", root)
@@ -53,6 +64,7 @@ def stream_order_ingest_job(spark: SparkSession, data_dir: str, root: str | None
 LINE_BEFORE, LINE_AFTER = 30, 200
 
 
+@rocksdb_state
 def stream_order_ingest_bounded_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both feeds into fact lines with natural keys, joining only lines that land near their header."""
     return feeds.ingest_pairs(
@@ -64,6 +76,7 @@ def stream_order_ingest_bounded_job(spark: SparkSession, data_dir: str, root: st
     )
 
 
+@rocksdb_state
 def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly revenue kept current while both feeds stream in."""
     return feeds.stream_monthly_revenue(
@@ -74,6 +87,7 @@ def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, root: str | N
     )
 
 
+@rocksdb_state
 def stream_new_customers_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Buyers not yet stored as customer members, detected as headers stream in."""
     return feeds.stream_new_customers(
@@ -84,6 +98,7 @@ def stream_new_customers_job(spark: SparkSession, data_dir: str, root: str | Non
     )
 
 
+@rocksdb_state
 def stream_quality_counters_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running data-quality counters over both feeds."""
     return feeds.stream_quality_counters(
@@ -94,6 +109,7 @@ def stream_quality_counters_job(spark: SparkSession, data_dir: str, root: str |
     )
 
 
+@rocksdb_state
 def stream_dedupe_headers_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct header record once, with its first landing time."""
     return feeds.stream_dedupe_headers(

@@ -105,3 +105,13 @@ def test_normalize_name_folds_case_space_and_accents(spark):
     got = [r["k"] for r in df.select(normalize_name("n").alias("k")).collect()]
     assert got[0] == got[1] == got[2] == "josé díaz"
     assert got[3] is None
+
+
+def test_order_dates_may_arrive_as_text_dates_or_timestamps(spark):
+    from starledger.operators.star import typed_headers
+
+    day = dt.date(2018, 4, 2)
+    given = {"string": "02/04/2018", "date": day, "timestamp": dt.datetime(2018, 4, 2, 23, 59), "timestamp_ntz": dt.datetime(2018, 4, 2, 23, 59)}
+    for kind, value in given.items():
+        headers = spark.createDataFrame([(value,), (None,)], f"order_date {kind}")
+        assert [r.order_date for r in typed_headers(headers).collect()] == [day, None], kind
