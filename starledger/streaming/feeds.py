@@ -7,18 +7,19 @@ or repeats. Sinks are either Spark's exactly-once file sink or
 makes a replayed micro-batch idempotent.
 
 Results never depend on arrival order or on how the feeds are split into
-micro-batches: joins are stream-stream joins that keep both sides in state,
-and incremental aggregates are merged from per-batch partial results.
+micro-batches: rows of both feeds are stored and joined with whatever arrives
+later, and incremental aggregates are merged from per-batch partial results.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,11 +28,10 @@ from starledger import schemas
 from starledger.functions.dates import parse_date_strict
 from starledger.operators import reports, star
 from starledger.operators.keys import null_safe_join
-from starledger.sources.feeds import conform_csv, matching_files
+from starledger.sources.feeds import conform_csv, matching_files, remove_folder
 
-# Microseconds of a day, and how far out of landing order files may arrive where state is bounded.
-DAY = 86_400_000_000
-LATENESS = "1 day"
+# Days that files may arrive out of landing order where stored rows are let go.
+LATENESS = 1
 RECORD = ("order_id", "order_date", "customer_name", "state", "city")
 
 
@@ -89,56 +89,123 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _kept_headers(headers: DataFrame, require_id: bool = True) -> DataFrame:
-    kept = headers.select(
+def _kept_headers(headers: DataFrame) -> DataFrame:
+    return headers.select(
         "order_id", parse_date_strict("order_date").alias("order_date"), *star.CUSTOMER_KEY, "landed_at"
     ).where(star.after_watermark(F.col("order_date"), star.EPOCH_WATERMARK))
-    return kept.where(F.col("order_id").isNotNull()) if require_id else kept
 
 
-def header_line_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stream-stream inner join of kept headers and lines on identical order id.
+def arrivals(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Kept headers and lines with an order id as one stream, so each micro-batch holds the news of both feeds."""
+    h = _kept_headers(headers).withColumn("is_header", F.lit(True))
+    l = lines.where(F.col("order_id").isNotNull()).withColumn("is_header", F.lit(False))
+    return h.unionByName(l, allowMissingColumns=True)
 
-    No watermark bounds the join: a line may arrive any time before or after
-    its header, so both sides stay in the state store keyed by order id.
-    """
-    h = _kept_headers(headers).drop("landed_at")
-    l = lines.where(F.col("order_id").isNotNull()).select(
-        "order_id", "quantity", "amount", "profit", *star.PRODUCT_KEY
-    )
-    return h.join(l, "order_id")
 
+@dataclass(frozen=True)
+class Delays:
+    """Days that a line may land before and after its header row and still join it."""
 
-def _since_epoch(landed_at: str) -> Column:
-    """Microseconds of a timestamp without time zone, whatever zone the session has."""
-    seconds = F.hour(landed_at) * 3600 + F.minute(landed_at) * 60 + F.date_part(F.lit("SECOND"), F.col(landed_at))
-    return F.unix_date(F.to_date(landed_at)).cast("long") * DAY + (seconds * 1_000_000).cast("long")
+    before: int
+    after: int
 
 
-def pairs_within(days_before: int, days_after: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A stream-stream join like :func:`header_line_pairs` for lines that land near their header.
+def pairs_within(days_before: int, days_after: int) -> Delays:
+    """Delays for :func:`ingest_pairs`, so that it joins only lines that land near their header.
 
     A line joins if it landed at most ``days_before`` days before the header row
-    and ``days_after`` days after it, bounds included, a day being 24 hours. Both
-    streams carry a watermark, so state past these delays is let go. Files
-    may arrive up to ``LATENESS`` out of landing order.
+    and ``days_after`` days after it, bounds included, a day being 24 hours.
+    Stored rows past these delays are let go. Files may arrive up to
+    ``LATENESS`` days out of landing order.
     """
+    return Delays(days_before, days_after)
 
-    def join(headers: DataFrame, lines: DataFrame) -> DataFrame:
-        h = _kept_headers(headers).withColumn("header_at", _since_epoch("landed_at")).drop("landed_at")
-        l = lines.where(F.col("order_id").isNotNull()).withColumn("line_at", _since_epoch("landed_at")).drop("landed_at")
-        h = h.withColumn("header_time", F.timestamp_micros("header_at")).withWatermark("header_time", LATENESS)
-        l = l.withColumn("line_time", F.timestamp_micros("line_at")).withWatermark("line_time", LATENESS)
-        # Time zones can stretch a calendar day, so state is kept a day longer than the exact bounds need.
-        state = F.expr(
-            f"line_time >= header_time - INTERVAL {days_before + 1} DAYS"
-            f" AND line_time <= header_time + INTERVAL {days_after + 1} DAYS"
-        )
-        near = (F.col("line_at") - F.col("header_at")).between(-days_before * DAY, days_after * DAY)
-        joined = h.join(l.withColumnRenamed("order_id", "line_order"), (F.col("order_id") == F.col("line_order")) & state & near)
-        return joined.select("order_id", "order_date", *star.CUSTOMER_KEY, *star.PRODUCT_KEY, "quantity", "amount", "profit")
 
-    return join
+STORED = "batch bigint, header_day int, line_day int"
+
+
+class PairFinder:
+    """Finds the (header, line) pairs that each micro-batch of :func:`arrivals` completes.
+
+    A line may arrive before or after its header, so the rows of every
+    micro-batch are stored under ``root`` and joined with later ones. That is an ordinary
+    join of tables: a large backlog is shuffled once, while a small
+    micro-batch is broadcast to the stored rows.
+
+    With ``delays``, rows that no later row can join are not read again. Their
+    folders are removed if this finder wrote them; those of earlier runs stay.
+    """
+
+    def __init__(self, root: str, delays: Delays | None = None) -> None:
+        self.root, self.delays = root, delays
+        self.written: set[int] = set()
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/rows/batch={batch_id}"
+
+    def _store(self, batch: DataFrame, batch_id: int) -> tuple[int, int | None, int | None]:
+        """Write the micro-batch; return its id and the last landing days of its headers and lines."""
+        day = F.unix_date(F.to_date("landed_at"))
+        seen = Observation()
+        observed = batch.observe(
+            seen,
+            F.max(F.when(F.col("is_header"), day)).alias("header_day"),
+            F.max(F.when(~F.col("is_header"), day)).alias("line_day"),
+        )
+        observed.write.mode("overwrite").parquet(self._folder(batch_id))
+        self.written.add(batch_id)
+        return batch_id, seen.get["header_day"], seen.get["line_day"]
+
+    def _needed(self, stored: list[tuple]) -> list[tuple]:
+        """The stored micro-batches with rows that a later row may still join."""
+        if self.delays is None:
+            return stored
+        last_header, last_line = (max((row[i] for row in stored if row[i] is not None), default=None) for i in (1, 2))
+
+        def within(day: int | None, days: int, other: int | None) -> bool:
+            return day is not None and (other is None or other <= day + days + LATENESS)
+
+        return [
+            row for row in stored
+            if within(row[1], self.delays.after, last_line) or within(row[2], self.delays.before, last_header)
+        ]
+
+    def _let_go(self, spark: SparkSession, needed: set[int]) -> None:
+        for batch_id in self.written - needed:
+            remove_folder(spark, self._folder(batch_id))
+            self.written.remove(batch_id)
+
+    def _join(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
+        h = headers.where("is_header").select("order_id", "order_date", *star.CUSTOMER_KEY, F.col("landed_at").alias("header_at"))
+        l = lines.where("NOT is_header").drop("is_header", "order_date", *star.CUSTOMER_KEY)
+        pairs = h.join(l, "order_id")
+        if self.delays is not None:
+            earliest, latest = dt.timedelta(days=-self.delays.before), dt.timedelta(days=self.delays.after)
+            pairs = pairs.where((F.col("landed_at") - F.col("header_at")).between(F.lit(earliest), F.lit(latest)))
+        return pairs.drop("header_at", "landed_at")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store the micro-batch; return its new pairs, and its rows as stored."""
+        spark = batch.sparkSession
+        read = lambda ids: spark.read.schema(batch.schema).parquet(*map(self._folder, ids))
+        index = f"{self.root}/stored/batch="
+        # The micro-batch before is committed, so what it no longer listed is never read again.
+        earlier = [tuple(r) for r in spark.read.schema(STORED).parquet(f"{index}{batch_id - 1}").collect()] if batch_id else []
+        self._let_go(spark, {row[0] for row in earlier})
+        listed = self._needed([*earlier, self._store(batch, batch_id)])
+        spark.createDataFrame(listed, STORED).coalesce(1).write.mode("overwrite").parquet(f"{index}{batch_id}")
+        new = read([batch_id])
+        pairs = self._join(new, new)
+        if earlier:
+            old = read([row[0] for row in earlier])
+            pairs = pairs.unionAll(self._join(new, old)).unionAll(self._join(old, new))
+        return pairs, new
+
+
+PAIRS = (
+    "order_id string, order_date date, customer_name string, state string, city string, category string,"
+    " sub_category string, quantity int, amount decimal(10,2), profit decimal(10,2)"
+)
 
 
 def ingest_pairs(
@@ -147,24 +214,26 @@ def ingest_pairs(
     lines_path: str,
     paths: StreamPaths,
     files_per_trigger: int | None = None,
-    join: Callable[[DataFrame, DataFrame], DataFrame] = header_line_pairs,
+    delays: Delays | None = None,
 ) -> DataFrame:
-    """Continuously append (header, line) pairs with natural keys to a file table; return it."""
-    pairs = join(
+    """Continuously append (header, line) pairs with natural keys to a file table; return it.
+
+    Without ``delays`` a line may arrive any time before or after its header.
+    """
+    news = arrivals(
         read_header_stream(spark, headers_path, files_per_trigger),
         read_line_stream(spark, lines_path, files_per_trigger),
     )
-    out = paths.output("pairs")
-    query = (
-        pairs.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", paths.checkpoint("pairs"))
-        .outputMode("append")
+    out = paths.output("order_pairs")
+    find = PairFinder(paths.output("order_feeds"), delays)
+    columns = [f.name for f in T.StructType.fromDDL(PAIRS)]
+    _run(
+        news.writeStream.foreachBatch(_per_batch_writer(out, lambda batch, i: find(batch, i)[0].select(*columns)))
+        .option("checkpointLocation", paths.checkpoint("order_pairs"))
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
-    return spark.read.schema(pairs.schema).parquet(out)
+    return _read_batches(spark, out, PAIRS).select(*columns)
 
 
 def resolve_pair_keys(pairs: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -174,11 +243,11 @@ def resolve_pair_keys(pairs: DataFrame, customers: DataFrame, products: DataFram
     return keyed.select(*star.FACT_COLUMNS)
 
 
-def _per_batch_writer(root: str, transform: Callable[[DataFrame], DataFrame], after=None):
-    """foreachBatch function writing ``transform(batch)`` to ``root/batch=<id>`` (replay-safe)."""
+def _per_batch_writer(root: str, transform: Callable[[DataFrame, int], DataFrame], after=None):
+    """foreachBatch function writing ``transform(batch, id)`` to ``root/batch=<id>`` (replay-safe)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        transform(batch, batch_id).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
         if after is not None:
             after(batch.sparkSession)
 
@@ -199,7 +268,7 @@ DAY_TOTALS = "order_date date, customer_name string, state string, city string,
 
 def monthly_report_from_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Monthly revenue from the totals that the micro-batches stored."""
-    totals = _read_batches(spark, paths.output("day_totals"), DAY_TOTALS)
+    totals = _read_batches(spark, paths.output("revenue_totals"), DAY_TOTALS)
     # The natural key identifies a customer; a struct of it is never null,
     # even when parts of the key are. Rows without lines only bring a date.
     customer = F.when(F.col("lines") > 0, F.struct(*star.CUSTOMER_KEY))
@@ -211,8 +280,8 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the monthly revenue report current as headers and lines stream in.
 
-    One query carries the joined pairs and the dates of all headers. Each
-    micro-batch is reduced to totals per date and customer; then the report is
+    Each micro-batch brings new pairs and the dates of all its headers. It
+    is reduced to totals per date and customer; then the report is
     recomputed from all totals and overwritten, so it always covers what has arrived.
     """
     report_path = paths.output("monthly_revenue")
@@ -222,25 +291,26 @@ def stream_monthly_revenue(
         monthly_report_from_state(session, paths).write.mode("overwrite").parquet(report_path)
         refreshed.append(True)
 
-    pairs = header_line_pairs(
+    news = arrivals(
         read_header_stream(spark, headers_path, files_per_trigger),
-        read_line_stream(spark, lines_path, files_per_trigger),
-    ).select("order_date", *star.CUSTOMER_KEY, "amount", F.lit(1).alias("lines"))
-    no_pair = [F.lit(None).cast(pairs.schema[c].dataType).alias(c) for c in (*star.CUSTOMER_KEY, "amount")]
-    dates = _kept_headers(read_header_stream(spark, headers_path, files_per_trigger), require_id=False).select(
-        "order_date", *no_pair, F.lit(0).alias("lines")
-    )
-    totals = _per_batch_writer(
-        paths.output("day_totals"),
-        lambda b: b.groupBy("order_date", *star.CUSTOMER_KEY).agg(
-            F.sum("amount").cast("decimal(20,2)").alias("amount"), F.sum("lines").alias("lines")
-        ),
-        refresh,
+        read_line_stream(spark, lines_path, files_per_trigger).select("order_id", "amount", "landed_at"),
     )
+    find = PairFinder(paths.output("revenue_feeds"))
+
+    def day_totals(batch: DataFrame, batch_id: int) -> DataFrame:
+        pairs, new = find(batch, batch_id)
+        no_pair = [F.lit(None).cast(new.schema[c].dataType).alias(c) for c in (*star.CUSTOMER_KEY, "amount")]
+        dates = new.where("is_header").select("order_date", *no_pair, F.lit(0).alias("lines"))
+        return (
+            pairs.select("order_date", *star.CUSTOMER_KEY, "amount", F.lit(1).alias("lines"))
+            .unionAll(dates)
+            .groupBy("order_date", *star.CUSTOMER_KEY)
+            .agg(F.sum("amount").cast("decimal(20,2)").alias("amount"), F.sum("lines").alias("lines"))
+        )
+
     _run(
-        pairs.unionAll(dates)
-        .writeStream.foreachBatch(totals)
-        .option("checkpointLocation", paths.checkpoint("day_totals"))
+        news.writeStream.foreachBatch(_per_batch_writer(paths.output("revenue_totals"), day_totals, refresh))
+        .option("checkpointLocation", paths.checkpoint("revenue_totals"))
         .trigger(availableNow=True)
         .start()
     )
@@ -260,7 +330,7 @@ def stream_new_customers(
     """Buyers of strictly dated headers who are not stored customer members, reported once each."""
     stored = customer_keys.select(*star.CUSTOMER_KEY).distinct()
 
-    def unseen(batch: DataFrame) -> DataFrame:
+    def unseen(batch: DataFrame, _batch_id: int) -> DataFrame:
         per_key = batch.groupBy(*star.CUSTOMER_KEY).agg(
             F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("header_rows")
         )
