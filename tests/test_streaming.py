@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 from decimal import Decimal
@@ -144,3 +145,40 @@ def test_csv_stream_refuses_a_file_with_another_column_order(spark, tmp_path):
     (folder / "b.csv").write_text("Order ID,Profit,Amount,Quantity,Category,Sub-Category\nB-2,-3.50,20.00,2,F,C\n")
     with pytest.raises(StreamingQueryException):
         _line_stream_rows(spark, folder, tmp_path)
+
+
+def test_ingest_joins_stored_rows_and_lets_go_of_old_ones(spark, tmp_path):
+    """Made-up orders over three micro-batches, the first of them long before the others."""
+    from starledger import schemas
+
+    noon = lambda day: dt.datetime.fromisoformat(f"{day}T12:00")
+    header = lambda order, day: (order, "2018-01-01", "Ann", "S", "C", noon(day))
+    line = lambda order, amount, day: (order, Decimal(amount), Decimal(1), 1, "Food", "Tea", noon(day))
+    deliveries = [
+        ([header("a", "2018-01-01")], [line("b", "1.00", "2018-01-01")]),
+        ([header("b", "2018-09-01"), header("c", "2018-09-01")], [line("c", "2.00", "2018-09-01")]),
+        ([header("c", "2018-12-01")], [line("a", "3.00", "2018-12-01"), line("b", "4.00", "2018-12-01"), line("c", "5.00", "2018-12-01")]),
+    ]
+    headers_dir, lines_dir = str(tmp_path / "headers"), str(tmp_path / "lines")
+    for headers, lines in deliveries:
+        spark.createDataFrame(headers, schemas.ORDER_HEADERS).coalesce(1).write.mode("append").parquet(headers_dir)
+        spark.createDataFrame(lines, schemas.ORDER_LINES).coalesce(1).write.mode("append").parquet(lines_dir)
+
+    def ingest(name, delays=None):
+        pairs = feeds.ingest_pairs(spark, headers_dir, lines_dir, feeds.StreamPaths(str(tmp_path / name)), 1, delays)
+        kept = sorted(f.name for f in (tmp_path / name / "out" / "order_feeds" / "rows").iterdir())
+        # Rows in a state store would make the time of a backlog grow with every single row.
+        assert not list((tmp_path / name / "checkpoints").glob("*/state"))
+        return sorted((r.order_id, str(r.amount)) for r in pairs.collect()), kept
+
+    near = [("b", "4.00"), ("c", "2.00"), ("c", "5.00"), ("c", "5.00")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Clocks go back between September and December there; a day still has 24 hours.
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert ingest("bounded", feeds.pairs_within(30, 91)) == (near, ["batch=1", "batch=2"])
+        assert ingest("closer", feeds.pairs_within(91, 90))[0] == [("c", "2.00"), ("c", "2.00"), ("c", "5.00")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    everything = sorted([*near, ("a", "3.00"), ("b", "1.00"), ("c", "2.00")])
+    assert ingest("any") == (everything, ["batch=0", "batch=1", "batch=2"])
