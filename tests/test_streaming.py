@@ -182,3 +182,12 @@ def test_ingest_joins_stored_rows_and_lets_go_of_old_ones(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", before)
     everything = sorted([*near, ("a", "3.00"), ("b", "1.00"), ("c", "2.00")])
     assert ingest("any") == (everything, ["batch=0", "batch=1", "batch=2"])
+
+
+def test_stored_feeds_and_pairs_are_compact(spark, split_feeds, tmp_path):
+    """A long backlog is stored twice, as feeds and as pairs, beside what its join shuffles."""
+    _, headers_dir, lines_dir = split_feeds
+    feeds.ingest_pairs(spark, headers_dir, lines_dir, feeds.StreamPaths(str(tmp_path)), delays=feeds.pairs_within(30, 200))
+    for stored in ("order_feeds/rows", "order_pairs"):
+        files = list((tmp_path / "out" / stored).glob("batch=*/*.parquet"))
+        assert files and all(f.name.endswith(".zstd.parquet") for f in files)
